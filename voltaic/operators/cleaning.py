@@ -19,6 +19,7 @@ from voltaic.functions import (
     normalize_fuel,
     wind_category,
 )
+from voltaic.operators.quantiles import attach_one_row
 from voltaic.schemas import WEATHER_MEASURES
 
 # Accuracy of the approximate median used to fill weather gaps: the returned
@@ -107,23 +108,24 @@ def clean_generation(bronze: DataFrame) -> DataFrame:
 
 
 def weather_medians(df: DataFrame, measures: list[str] = WEATHER_MEASURES,
-                    accuracy: int = MEDIAN_ACCURACY) -> Column:
-    """A one-row struct of approximate medians, rounded half-even to 2 places, 0.0 when empty.
+                    accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """One row of approximate medians, rounded half-even to 2 places, 0.0 when a column is empty.
 
-    Returned as a scalar subquery column: one mergeable sketch aggregation over
-    all measures, evaluated once and used by every row.
+    A single mergeable sketch aggregation covers all measures.
     """
     meds = [
         F.coalesce(F.bround(F.percentile_approx(m, 0.5, accuracy), 2), F.lit(0.0)).alias(m)
         for m in measures
     ]
-    return df.select(F.struct(*meds).alias("medians")).scalar()
+    return df.select(*meds)
 
 
 def impute_median(df: DataFrame, measures: list[str] = WEATHER_MEASURES,
                   accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Fill nulls with the table-wide medians, attached once as a scalar subquery."""
     med = weather_medians(df, measures, accuracy)
-    return df.withColumns({m: F.coalesce(F.col(m), med[m]) for m in measures})
+    with_med = attach_one_row(df, med, "_med")
+    return with_med.withColumns({m: F.coalesce(F.col(m), F.col(f"_med.{m}")) for m in measures}).drop("_med")
 
 
 def clean_weather(bronze: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
