@@ -34,8 +34,8 @@ def attach_one_row(rows: DataFrame, one_row: DataFrame, name: str = "_s") -> Dat
     return rows.withColumn(name, one_row.select(F.struct(*one_row.columns).alias(name)).scalar())
 
 
-def _attach(rows: DataFrame, stats: DataFrame, groups: list[str]) -> DataFrame:
-    """Give every row the statistics of its group."""
+def attach_stats(rows: DataFrame, stats: DataFrame, groups: list[str]) -> DataFrame:
+    """Give every row the statistics of its group (one-row statistics when there are no groups)."""
     if groups:
         return rows.join(stats, groups, "inner")
     with_s = attach_one_row(rows, stats, "_s")
@@ -80,7 +80,7 @@ def exact_quantiles(
 
     # Pass 2: certify each band by counting what lies below and inside it.
     x = F.col("_x")
-    with_stats = _attach(base, stats, groups)
+    with_stats = attach_stats(base, stats, groups)
     counts = []
     for i in range(len(qs)):
         lo, hi = F.col("_lo")[i], F.col("_hi")[i]
@@ -111,7 +111,7 @@ def exact_quantiles(
     bands = bands.select(*groups, F.array(*band_structs).alias("_bands"))
 
     # Pass 3: rank only the rows inside a band.
-    in_band = _attach(base, bands, groups).select(
+    in_band = attach_stats(base, bands, groups).select(
         *groups,
         "_x",
         F.explode(F.filter("_bands", lambda b: (x >= b["lo"]) & (x <= b["hi"]))).alias("_b"),

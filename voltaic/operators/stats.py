@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions import flag_peak_hour
 from voltaic.operators.features import SPIKE_RATIO
-from voltaic.operators.quantiles import attach_one_row, exact_quantiles, long_form
+from voltaic.operators.quantiles import attach_one_row, attach_stats, exact_quantiles, long_form
 
 SUMMARY_COLUMNS = ["demand_mwh", "temperature_2m", "renewable_pct", "demand_lag_24h", "demand_vs_roll_mean"]
 DESCRIBE_COLUMNS = ["demand_mwh", "demand_lag_24h", "temperature_2m", "renewable_pct", "demand_vs_roll_mean"]
@@ -121,7 +121,7 @@ def _histogram_rows(lf: DataFrame, keys: list[str], bins_col: Column) -> DataFra
     def edge(i: Column) -> Column:
         return F.when(i >= F.col("_bins"), F.col("_hi")).otherwise(F.col("_lo") + i * F.col("_w"))
 
-    j = lf.join(bounds, keys, "inner")
+    j = attach_stats(lf, bounds, keys)
     guess = F.least(F.greatest(F.floor((v - F.col("_lo")) / F.col("_w")), F.lit(0)), F.col("_bins") - 1)
     j = j.withColumn("_g", guess.cast("int"))
     j = j.withColumn("_g", F.when(v < edge(F.col("_g")), F.col("_g") - 1).otherwise(F.col("_g")))
