@@ -324,35 +324,49 @@ def anomaly_rate(gold: DataFrame, ratio: float = SPIKE_RATIO) -> DataFrame:
     ).orderBy(F.desc("anomaly_rate"), F.asc_nulls_last("region"))
 
 
-def _pair_corr(a: str, b: str) -> tuple[Column, Column]:
-    """Pearson correlation over rows where both are present; null if constant or < 2 rows."""
-    ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-    sxy = F.regr_sxy(ya, xb)
-    sxx = F.regr_sxx(ya, xb)
-    syy = F.regr_syy(ya, xb)
-    denom = F.sqrt(sxx * syy)
-    corr = F.try_divide(sxy, F.when(denom > 0, denom))
-    return corr, denom
+def _pairs_long(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """One (col_a, col_b, x, y) row per input row and pair, where both values are present."""
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
+            )
+            for a, b in pairs
+        ]
+    )
+    return df.select(F.inline(rows)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+
+
+def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Pearson correlation per pair over the rows where both are present.
+
+    Null when fewer than two such rows or when either column is constant on
+    them. The pairs are stacked and aggregated by pair: each pair's sums are
+    computed map-side next to the scan, so one pass serves all pairs and the
+    generated code stays small.
+    """
+    lf = _pairs_long(df, pairs)
+    m = lf.groupBy("col_a", "col_b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy")
+    )
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    corr = F.when(F.col("col_a") == F.col("col_b"), F.when(denom > 0, F.lit(1.0))).otherwise(
+        F.try_divide(F.col("sxy"), F.when(denom > 0, denom))
+    )
+    found = m.select("col_a", "col_b", corr.alias("corr"))
+    wanted = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    return wanted.join(found, ["col_a", "col_b"], "left")
 
 
 def correlation_pairs(gold: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
-    """All ordered pairs (with the diagonal) from one aggregation over unordered pairs."""
-    aggs = []
-    pairs = list(itertools.combinations(columns, 2))
-    for i, (a, b) in enumerate(pairs):
-        c, _ = _pair_corr(a, b)
-        aggs.append(c.alias(f"_c{i}"))
-    for j, a in enumerate(columns):
-        _, d = _pair_corr(a, a)
-        aggs.append(F.when(d > 0, F.lit(1.0)).alias(f"_d{j}"))
-    one = gold.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_c{i}").alias("corr")))
-        rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"_c{i}").alias("corr")))
-    for j, a in enumerate(columns):
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"_d{j}").alias("corr")))
-    return one.select(F.inline(F.array(*rows)))
+    """All ordered pairs (with the diagonal), from the unordered pairs mirrored."""
+    unordered = list(itertools.combinations(columns, 2)) + [(c, c) for c in columns]
+    half = pair_correlations(gold, unordered)
+    mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
+    )
+    return half.unionByName(mirrored)
 
 
 def correlation_matrix(gold: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
@@ -362,11 +376,11 @@ def correlation_matrix(gold: DataFrame, columns: list[str] = CORRELATION_COLUMNS
 def target_correlations(gold: DataFrame, target: str = "demand_mwh",
                         columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Other columns by signed correlation with the target, 3 places half-even."""
-    others = [c for c in columns if c != target]
-    aggs = [_pair_corr(target, c)[0].alias(c) for c in others]
-    one = gold.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.bround(F.col(c), 3).alias("corr")) for c in others])
-    return one.select(F.inline(rows)).orderBy(F.desc_nulls_last("corr"), "feature")
+    pairs = [(target, c) for c in columns if c != target]
+    corr = pair_correlations(gold, pairs)
+    return corr.select(F.col("col_b").alias("feature"), F.bround("corr", 3).alias("corr")).orderBy(
+        F.desc_nulls_last("corr"), "feature"
+    )
 
 
 def peak_hour_profile(gold: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators.cleaning import clean_demand, clean_generation, clean_weather
 from voltaic.operators.features import build_gold, demand_window_features, hourly_fuel_mix
-from voltaic.session import configure
+from voltaic.session import configure, materialize
 from voltaic.sources.landed import read_landed
 
 
@@ -45,3 +45,8 @@ class Layers:
     @cached_property
     def gold(self) -> DataFrame:
         return build_gold(self.silver_demand, self.silver_generation, self.silver_weather)
+
+    @cached_property
+    def gold_materialized(self) -> DataFrame:
+        """The gold rows checkpointed once, for statistics that pass over them several times."""
+        return materialize(self.gold)

@@ -66,3 +66,13 @@ def lake_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     if not base:
         base = checkpoint_root(spark) + "/voltaic-lake"
     return f"{base.rstrip('/')}/{dataset_key(data_dir)}/{job}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a reader of it.
+
+    Used before multi-pass statistics so that the upstream plan runs once;
+    the reliable checkpoint also survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
