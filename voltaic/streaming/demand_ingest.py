@@ -1,10 +1,11 @@
 """Streaming demand ingest that keeps one row per new (timestamp, region), whatever the arrival order.
 
-Landings are decoded as they arrive (stateless), keys already in the landed
-readings are dropped with a stream-static anti join, and a streaming ``min``
+Landings are decoded as they arrive (stateless) and a streaming ``min``
 keeps, per key, the element of the earliest-fetched landing (ties: smaller
-response id, then earlier element). Updated keys go to a change log; the
-bronze appends are its latest entry per key.
+response id, then earlier element). Each micro-batch drops the updated keys
+already present in the landed readings, scanning only the batch's time
+range, and writes the rest to a change log; the bronze appends are its best
+entry per key.
 """
 
 from __future__ import annotations
@@ -14,20 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltaic.schemas import SOURCE_EIA
+from voltaic.sources.bronze import time_bounded
 from voltaic.sources.decoders import decode_demand
 from voltaic.streaming.changelog import latest_per_key, read_log, write_batch
 
 LOG_SCHEMA = "timestamp timestamp, region string, demand_mwh double, fetched_at timestamp, response_id bigint, element int"
 
 
-def best_landing(payloads: DataFrame, landed_readings: DataFrame) -> DataFrame:
+def best_landing(payloads: DataFrame) -> DataFrame:
+    """Streaming state: per decoded key, the element of the earliest-fetched landing."""
     decoded = decode_demand(payloads)
-    known = landed_readings.select("timestamp", "region").where(
-        F.col("timestamp").isNotNull() & F.col("region").isNotNull()
-    ).distinct()
-    fresh = decoded.join(known, ["timestamp", "region"], "left_anti")
     order = F.struct("fetched_at", "response_id", "element", "demand_mwh")
-    return fresh.groupBy("timestamp", "region").agg(F.min(order).alias("w")).select(
+    return decoded.groupBy("timestamp", "region").agg(F.min(order).alias("w")).select(
         "timestamp", "region",
         F.col("w.demand_mwh").alias("demand_mwh"), F.col("w.fetched_at").alias("fetched_at"),
         F.col("w.response_id").alias("response_id"), F.col("w.element").alias("element"),
@@ -39,10 +38,13 @@ def start_demand_ingest_stream(payloads: DataFrame, landed_readings: DataFrame,
     log_path = f"{out_dir}/bronze_log"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("ingested_at", F.current_timestamp()), log_path, batch_id)
+        keys = ["timestamp", "region"]
+        known = time_bounded(landed_readings.select(*keys), batch)
+        fresh = batch.join(known, keys, "left_anti")
+        write_batch(fresh.withColumn("ingested_at", F.current_timestamp()), log_path, batch_id)
 
     writer = (
-        best_landing(payloads, landed_readings).writeStream.outputMode("update")
+        best_landing(payloads).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
     )

@@ -48,24 +48,34 @@ def first_landings(readings: DataFrame) -> DataFrame:
     )
 
 
-def current_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    log = read_log(spark, silver_path, spark.createDataFrame([], SILVER_SCHEMA).schema)
+def first_of(log: DataFrame) -> DataFrame:
+    """Current silver rows of a slice of the silver change log."""
     return keep_first_landing(
         log, ["timestamp", "region"], [F.col("ingested_at"), F.col("demand_mwh")], ["demand_mwh", "ingested_at"]
     )
 
 
-def recompute_from(silver: DataFrame, changed: DataFrame) -> DataFrame:
-    """Alert status of every row at or after each touched region's earliest changed hour."""
+def recompute_from(log: DataFrame, changed: DataFrame) -> DataFrame:
+    """Alert status of every row at or after each touched region's earliest changed hour.
+
+    Only the last ``LOOKBACK`` before t0 is read for a region, unless that
+    span holds fewer than 23 earlier rows; then the region's whole history is.
+    The log slice is filtered before it is deduplicated.
+    """
     t0 = changed.groupBy("region").agg(F.min("timestamp").alias("_t0"))
     lookback = F.col("_t0") - F.expr(f"INTERVAL {LOOKBACK.days} DAYS")
-    near = silver.join(t0, "region").where((F.col("timestamp") < F.col("_t0")) & (F.col("timestamp") >= lookback))
-    enough = near.groupBy("region").agg(F.count(F.lit(1)).alias("_before"))
-    start = t0.join(enough, "region", "left").select(
-        "region", "_t0",
-        F.when(F.coalesce(F.col("_before"), F.lit(0)) >= FRAME_ROWS - 1, lookback).alias("_start"),
+    recent = first_of(log.join(t0, "region").where(F.col("timestamp") >= lookback).drop("_t0"))
+    recent = recent.join(t0, "region")
+    enough = recent.where(F.col("timestamp") < F.col("_t0")).groupBy("region").agg(
+        F.count(F.lit(1)).alias("_before")
+    )
+    ok = t0.join(enough, "region", "left").select(
+        "region", "_t0", (F.coalesce(F.col("_before"), F.lit(0)) >= FRAME_ROWS - 1).alias("_ok")
     )
-    rows = silver.join(start, "region").where(F.col("_start").isNull() | (F.col("timestamp") >= F.col("_start")))
+    short = ok.where(~F.col("_ok")).select("region", "_t0")
+    full = first_of(log.join(short.select("region"), "region")).join(short, "region")
+    kept = recent.join(ok.where("_ok").select("region"), "region")
+    rows = kept.unionByName(full)
     feats = rows.withColumn(
         "demand_roll_mean_24h", F.round(F.avg("demand_mwh").over(trailing(FRAME_ROWS)), 1)
     ).withColumns(demand_ratio_exprs())
@@ -84,9 +94,9 @@ def start_spike_stream(readings: DataFrame, out_dir: str, checkpoint: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, silver_path, batch_id)
-        changed = spark.read.parquet(silver_path).where(F.col("batch_id") == batch_id)
-        silver = current_silver(spark, silver_path)
-        write_batch(recompute_from(silver, changed), alert_path, batch_id)
+        log = read_log(spark, silver_path, spark.createDataFrame([], SILVER_SCHEMA).schema)
+        changed = log.where(F.col("batch_id") == batch_id)
+        write_batch(recompute_from(log.drop("batch_id"), changed), alert_path, batch_id)
 
     writer = (
         first_landings(readings).writeStream.outputMode("update")
