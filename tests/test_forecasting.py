@@ -148,3 +148,24 @@ def test_validate_and_truncate(spark):
     feats = {r.request_id: r for r in request_features(reqs).collect()}
     assert set(feats) == {0, 8, 9}
     assert feats[8].hour_of_day == 7.0 and tuple(feats[8])[1:] == tuple(feats[9])[1:]
+
+
+def test_prefix_scoring_equals_separate_fits(spark, small_dir, scratch):
+    from voltaic.ml.split import assemble_features
+    from voltaic.plans.layers import Layers
+
+    split = chronological_split(assemble_features(Layers(spark, small_dir).gold))
+    train = trees.training_frame(split, MODEL_FEATURES)
+    short = trees.Candidate("leafcapped", 3, 4, 0.1, 31)
+    long = trees.Candidate("leafcapped", 5, 4, 0.1, 31)
+    same_shape = trees.Candidate("leafcapped", 5, 6, 0.1, 31)
+    scores, best = trees.grid_search(train, MODEL_FEATURES, "leafcapped", 4, scratch, [short, long, same_shape])
+    got = dict((c, m) for c, m in scores)
+    assert got[long] == got[same_shape]
+    expected = 0.0
+    for fold in range(3):
+        m = trees.fit(train.where(F.col("cv_fold") != fold), MODEL_FEATURES, short)
+        val = m.transform(train.where(F.col("cv_fold") == fold))
+        expected += val.select(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0] / 3
+    assert got[short] == pytest.approx(expected, rel=1e-9)
+    assert best.stages[-1].getNumTrees == min(scores, key=lambda s: s[1])[0].n_estimators

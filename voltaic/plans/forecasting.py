@@ -113,7 +113,7 @@ class ForecastStore:
                 rows.extend(r.asDict() for r in self.spark.read.parquet(fam_path).collect())
                 continue
             start = time.time()
-            scores, best = trees.grid_search(train, self.features, family, par)
+            scores, best = trees.grid_search(train, self.features, family, par, f"{self.root}/cv_models")
             seconds = time.time() - start
             best_i = min(range(len(scores)), key=lambda i: (scores[i][1], i))
             fam_rows = [
