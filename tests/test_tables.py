@@ -34,3 +34,22 @@ def test_merge_semantics(spark, scratch):
     kept = [r.demand_mwh for r in bronze_view(landed, path, BRONZE_DEMAND).collect()
             if r.timestamp == datetime(2024, 1, 1, 0)]
     assert kept == [1.0]
+
+
+def test_lookback_windows(spark, scratch):
+    from datetime import timezone
+
+    from voltaic.sources.bronze import lookback_filter
+    from voltaic.sources.tables import scan_table
+
+    as_of = datetime(2024, 2, 1, 0, 30, tzinfo=timezone.utc)
+    hours = [datetime(2024, 1, 29, 23), datetime(2024, 1, 30, 0), datetime(2024, 2, 1, 0), datetime(2024, 2, 1, 1),
+             datetime(2024, 2, 3, 23), datetime(2024, 2, 4, 0)]
+    df = spark.createDataFrame([(h,) for h in hours], "timestamp timestamp")
+    hourly = [r.timestamp for r in lookback_filter(df, as_of, 2).orderBy("timestamp").collect()]
+    assert hourly == [datetime(2024, 1, 30, 0), datetime(2024, 2, 1, 0)]
+    dated = [r.timestamp for r in lookback_filter(df, as_of, 2, days_forward=2).orderBy("timestamp").collect()]
+    assert dated == hours[1:5]
+    df.write.parquet(f"{scratch}/t")
+    assert scan_table(spark, f"{scratch}/t", "landed_hours").count() == 6
+    assert spark.sql("SELECT count(*) FROM landed_hours").first()[0] == 6

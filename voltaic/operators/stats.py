@@ -95,7 +95,7 @@ def missing_pct(df: DataFrame) -> DataFrame:
     lf = counts.select("_rows", F.inline(pairs))
     return (
         lf.where(F.col("nulls") > 0)
-        .select("column_name", F.bround(F.col("nulls") * 100.0 / F.col("_rows"), 2).alias("missing_pct"))
+        .select("column_name", F.bround(F.col("nulls") / F.col("_rows") * 100, 2).alias("missing_pct"))
         .orderBy(F.desc("missing_pct"), "column_name")
     )
 

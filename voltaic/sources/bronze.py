@@ -85,6 +85,24 @@ def lookback_window(as_of: datetime, days_back: int) -> tuple[datetime, datetime
     return h - timedelta(days=days_back), h
 
 
+def date_window(as_of: datetime, days_back: int, days_forward: int = 0) -> tuple[datetime, datetime]:
+    """Whole UTC dates from ``days_back`` before the as-of date to ``days_forward`` after, as [start, end)."""
+    d = as_of.replace(hour=0, minute=0, second=0, microsecond=0)
+    return d - timedelta(days=days_back), d + timedelta(days=days_forward + 1)
+
+
+def lookback_filter(df: DataFrame, as_of: datetime, days_back: int, days_forward: int | None = None,
+                    time_col: str = "timestamp") -> DataFrame:
+    """Rows of the lookback window: hour-aligned [h − days_back, h] for hourly feeds, or whole
+    dates up to ``days_forward`` days ahead when ``days_forward`` is given (weather)."""
+    t = F.col(time_col)
+    if days_forward is None:
+        lo, hi = lookback_window(as_of, days_back)
+        return df.where(t.between(F.lit(lo), F.lit(hi)))
+    lo, hi = date_window(as_of, days_back, days_forward)
+    return df.where((t >= F.lit(lo)) & (t < F.lit(hi)))
+
+
 def recent_demand_batch(payloads: DataFrame, as_of: datetime, days_back: int) -> DataFrame:
     """Decoded demand rows inside the lookback window.
 
@@ -92,7 +110,7 @@ def recent_demand_batch(payloads: DataFrame, as_of: datetime, days_back: int) ->
     """
     lo, hi = lookback_window(as_of, days_back)
     relevant = payloads.where((F.col("window_end") > F.lit(lo)) & (F.col("window_start") <= F.lit(hi)))
-    rows = decode_demand(relevant).where(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
+    rows = lookback_filter(decode_demand(relevant), as_of, days_back)
     return rows.select("timestamp", "region", "demand_mwh")
 
 

@@ -95,3 +95,11 @@ def bronze_view(landed: DataFrame, appends_path: str, schema: T.StructType,
     if exclude_load is not None:
         extra = extra.where(F.col(LOAD_COL) != exclude_load)
     return base.unionByName(extra.drop(LOAD_COL))
+
+
+def scan_table(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
+    """Read a layer table and, if ``view`` is given, register it for SQL."""
+    df = spark.read.parquet(path)
+    if view:
+        df.createOrReplaceTempView(view)
+    return df
