@@ -176,3 +176,18 @@ def test_load_xml_resolution_and_points(spark):
 def test_decoders_need_no_driver_collect(spark):
     plan = decode_demand(eia_payloads(spark, ["{}"]))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_zone_load_daily_and_forecast_skill(spark):
+    from voltaic.operators.feeds import forecast_skill, zone_load_daily
+
+    docs = [xml_doc(period("PT60M", [(1, 10), (2, 20), (3, 60)])), xml_doc(period("PT15M", [(1, 5)], "2024-01-03T00:00Z"))]
+    rows = zone_load_daily(decode_load_xml(load_docs(spark, docs))).collect()
+    assert [(str(r.date), r.points, r.mean_load_mw, r.peak_load_mw, r.min_load_mw) for r in rows] == [
+        ("2024-01-02", 3, 30.0, 60.0, 10.0), ("2024-01-03", 1, 5.0, 5.0, 5.0)]
+    arch = dict(TWO_HOURS, time=["2024-01-03T00:00", "2024-01-03T01:00"], temperature_2m=[1.0, 2.0])
+    fc = dict(TWO_HOURS, time=["2024-01-03T00:00", "2024-01-03T01:00"], temperature_2m=[3.0, 1.0])
+    both = weather_payload(spark, arch, "archive", 1, datetime(2024, 1, 5)).unionByName(
+        weather_payload(spark, fc, "forecast", 2, datetime(2024, 1, 2, 12)))
+    skill = forecast_skill(decode_weather(both)).collect()
+    assert [(r.lead_day, r.pairs, r.mae, r.bias) for r in skill] == [(1, 2, 1.5, 0.5)]

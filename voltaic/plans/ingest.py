@@ -174,3 +174,21 @@ def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(found, F.col("longitude")).alias("longitude"),
         found.alias("found"),
     )
+
+
+def zone_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily point count, mean, peak and minimum load per zone from the landed XML documents."""
+    from voltaic.operators.feeds import zone_load_daily as daily
+    from voltaic.sources.decoders import decode_load_xml
+
+    configure(spark)
+    return daily(decode_load_xml(read_landed(spark, data_dir, "load_documents")))
+
+
+def weather_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature forecast error against archive values per region and lead day."""
+    from voltaic.operators.feeds import forecast_skill
+    from voltaic.sources.decoders import decode_weather
+
+    configure(spark)
+    return forecast_skill(decode_weather(read_landed(spark, data_dir, "weather_payloads")))
