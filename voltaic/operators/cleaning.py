@@ -45,6 +45,25 @@ def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.dropna(subset=cols)
 
 
+def range_filter(df: DataFrame, rules: dict[str, tuple[float | None, float | None]],
+                 exclusive_low: tuple[str, ...] = ()) -> DataFrame:
+    """Keep rows whose columns lie in their [low, high] bounds (None: unbounded side).
+
+    Columns named in ``exclusive_low`` need a value strictly above the low
+    bound. An unknown value fails its test.
+    """
+    cond = None
+    for c, (lo, hi) in rules.items():
+        x = F.col(c)
+        part = x.isNotNull()
+        if lo is not None:
+            part = part & ((x > lo) if c in exclusive_low else (x >= lo))
+        if hi is not None:
+            part = part & (x <= hi)
+        cond = part if cond is None else cond & part
+    return df.where(cond) if cond is not None else df
+
+
 def keep_first_landing(df: DataFrame, keys: list[str], order: list[Column], carry: list[str]) -> DataFrame:
     """One row per key: the smallest ``order`` tuple wins, ``carry`` columns ride along.
 
@@ -57,6 +76,11 @@ def keep_first_landing(df: DataFrame, keys: list[str], order: list[Column], carr
     )
 
 
+def dedup_by_key(df: DataFrame, keys: list[str], order: list[Column], carry: list[str]) -> DataFrame:
+    """One row per key, the earliest by ``order``; see ``keep_first_landing``."""
+    return keep_first_landing(df, keys, order, carry)
+
+
 def nulls_last(c: str) -> list[Column]:
     """Sort parts that order a nullable column ascending with nulls after values."""
     return [F.col(c).isNull(), F.col(c)]
@@ -70,7 +94,7 @@ def clean_demand(bronze: DataFrame) -> DataFrame:
     """
     df = cast_types(bronze, "timestamp", ["demand_mwh"])
     df = drop_null_keys(df, ["timestamp", "region", "demand_mwh"])
-    df = df.where(F.col("demand_mwh") > DEMAND_MIN_EXCLUSIVE)
+    df = range_filter(df, {"demand_mwh": (DEMAND_MIN_EXCLUSIVE, None)}, exclusive_low=("demand_mwh",))
     df = keep_first_landing(
         df,
         ["timestamp", "region"],
@@ -92,7 +116,7 @@ def clean_generation(bronze: DataFrame) -> DataFrame:
     """
     df = cast_types(bronze, "timestamp", ["generation_mwh"])
     df = drop_null_keys(df, ["timestamp", "region", "fuel_type", "generation_mwh"])
-    df = df.where(F.col("generation_mwh") >= GENERATION_MIN)
+    df = range_filter(df, {"generation_mwh": (GENERATION_MIN, None)})
     df = keep_first_landing(
         df,
         ["timestamp", "region", "fuel_type"],
@@ -143,13 +167,14 @@ def clean_weather(bronze: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFra
         df, ["timestamp", "region"], order, WEATHER_MEASURES + ["ingested_at", "source"]
     )
     df = impute_median(df, WEATHER_MEASURES, accuracy)
-    t_lo, t_hi = TEMPERATURE_RANGE
-    h_lo, h_hi = HUMIDITY_RANGE
-    df = df.where(
-        F.col("temperature_2m").between(t_lo, t_hi)
-        & F.col("relative_humidity_2m").between(h_lo, h_hi)
-        & (F.col("shortwave_radiation") >= 0)
-        & (F.col("wind_speed_10m") >= 0)
+    df = range_filter(
+        df,
+        {
+            "temperature_2m": TEMPERATURE_RANGE,
+            "relative_humidity_2m": HUMIDITY_RANGE,
+            "shortwave_radiation": (0.0, None),
+            "wind_speed_10m": (0.0, None),
+        },
     )
     df = df.withColumns(
         {"wind_category": wind_category("wind_speed_10m"), "is_sunny": flag_sunny("shortwave_radiation")}

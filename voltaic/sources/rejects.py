@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voltaic.schemas import WEATHER_MEASURES
 from voltaic.sources.decoders import parse_xml_body, xml_is_bad
+from voltaic.sources.tables import union_sources
 
 
 def _valid_json(body: Column) -> Column:
@@ -75,9 +76,7 @@ def xml_rejects(documents: DataFrame, table: str = "load_documents") -> DataFram
 
 
 def payload_rejects(demand: DataFrame, fuel: DataFrame, weather: DataFrame, load: DataFrame) -> DataFrame:
-    return (
-        eia_rejects(demand, "demand_payloads")
-        .unionByName(eia_rejects(fuel, "fuel_payloads"))
-        .unionByName(weather_rejects(weather))
-        .unionByName(xml_rejects(load))
+    return union_sources(
+        [eia_rejects(demand, "demand_payloads"), eia_rejects(fuel, "fuel_payloads"),
+         weather_rejects(weather), xml_rejects(load)]
     )

@@ -103,3 +103,11 @@ def scan_table(spark: SparkSession, path: str, view: str | None = None) -> DataF
     if view:
         df.createOrReplaceTempView(view)
     return df
+
+
+def union_sources(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL by column name of per-source frames (regions, zones, feeds)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
