@@ -325,14 +325,11 @@ def anomaly_rate(gold: DataFrame, ratio: float = SPIKE_RATIO) -> DataFrame:
 
 
 def _pairs_long(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """One (col_a, col_b, x, y) row per input row and pair, where both values are present."""
+    """One (pair, x, y) row per input row and pair, where both values are present."""
     rows = F.array(
         *[
-            F.struct(
-                F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
-            )
-            for a, b in pairs
+            F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for i, (a, b) in enumerate(pairs)
         ]
     )
     return df.select(F.inline(rows)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
@@ -342,21 +339,22 @@ def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """Pearson correlation per pair over the rows where both are present.
 
     Null when fewer than two such rows or when either column is constant on
-    them. The pairs are stacked and aggregated by pair: each pair's sums are
-    computed map-side next to the scan, so one pass serves all pairs and the
-    generated code stays small.
+    them. The pairs are stacked under an integer pair id and aggregated by
+    it: each pair's sums are combined map-side next to the scan, so one pass
+    serves all pairs and the generated code stays small.
     """
     lf = _pairs_long(df, pairs)
-    m = lf.groupBy("col_a", "col_b").agg(
+    m = lf.groupBy("pair").agg(
         F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy")
     )
+    names = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
+    )
     denom = F.sqrt(F.col("sxx") * F.col("syy"))
     corr = F.when(F.col("col_a") == F.col("col_b"), F.when(denom > 0, F.lit(1.0))).otherwise(
         F.try_divide(F.col("sxy"), F.when(denom > 0, denom))
     )
-    found = m.select("col_a", "col_b", corr.alias("corr"))
-    wanted = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
-    return wanted.join(found, ["col_a", "col_b"], "left")
+    return names.join(m, "pair", "left").select("col_a", "col_b", corr.alias("corr"))
 
 
 def correlation_pairs(gold: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
