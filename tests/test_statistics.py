@@ -84,3 +84,20 @@ def test_sample_is_repeatable_and_capped(spark):
     b = weather_demand_sample(g.repartition(5), n=10).collect()
     assert len(a) == 10 and sorted(a) == sorted(b)
     assert len(weather_demand_sample(g, n=100).collect()) == 30
+
+
+def test_sample_equals_smallest_hashes(spark):
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import functions as F
+
+    rows = [("R%d" % (i % 7), datetime(2024, 1, 1) + timedelta(hours=i), float(i), 1.0, 1.0, 1.0, 1.0)
+            for i in range(3000)]
+    g = spark.createDataFrame(
+        rows, "region string, timestamp timestamp, demand_mwh double, temperature_2m double, "
+        "wind_speed_10m double, shortwave_radiation double, heating_degrees double",
+    )
+    got = {(r.region, r.timestamp) for r in weather_demand_sample(g, n=50).collect()}
+    h = F.xxhash64(F.lit(42), F.col("region"), F.col("timestamp"))
+    brute = g.withColumn("_u", h.bitwiseAND(F.lit((1 << 62) - 1))).orderBy("_u", "region", "timestamp").limit(50)
+    assert got == {(r.region, r.timestamp) for r in brute.collect()}

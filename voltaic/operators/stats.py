@@ -398,17 +398,29 @@ def peak_hour_profile(gold: DataFrame) -> DataFrame:
 
 
 def weather_demand_sample(gold: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """min(n, rows) gold rows chosen by a seeded hash of the key: repeatable, no shuffle of all rows.
+    """min(n, rows) gold rows with the smallest seeded hash of their key: repeatable for a seed.
 
-    Ordering by the hash with a limit plans as a distributed top-k.
+    A hash threshold chosen from the row count first keeps about 1.2·n + 1000
+    rows, so the final top-n sort sees a bounded number of rows however large
+    the table is; if the threshold ever keeps fewer than needed, it widens to
+    all rows, so the result is always exactly the n smallest hashes.
     """
     h = F.xxhash64(F.lit(seed), F.col("region"), F.col("timestamp"))
+    u = h.bitwiseAND(F.lit((1 << 62) - 1)).cast("double") / float(1 << 62)
+    rows = gold.select(
+        "region", "timestamp", "demand_mwh", "temperature_2m", "wind_speed_10m",
+        "shortwave_radiation", "heating_degrees", u.alias("_u"),
+    )
+    total = rows.agg(F.count(F.lit(1)).alias("total"))
+    rows = attach_one_row(rows, total, "_t")
+    frac = F.least(F.lit(1.0), (F.lit(1.2 * n + 1000.0)) / F.col("_t.total"))
+    kept = rows.agg(F.count_if(F.col("_u") < frac).alias("kept"), F.first("_t.total").alias("total"))
+    rows = attach_one_row(rows, kept, "_k")
+    need = F.least(F.lit(n).cast("long"), F.col("_k.total"))
+    cut = F.when(F.col("_k.kept") >= need, frac).otherwise(F.lit(2.0))
     return (
-        gold.select(
-            "region", "timestamp", "demand_mwh", "temperature_2m", "wind_speed_10m",
-            "shortwave_radiation", "heating_degrees", h.alias("_h"),
-        )
-        .orderBy("_h", "region", "timestamp")
+        rows.where(F.col("_u") < cut)
+        .orderBy("_u", "region", "timestamp")
         .limit(n)
-        .drop("_h")
+        .drop("_u", "_t", "_k")
     )
