@@ -12,7 +12,7 @@ N_FOLDS = 3
 
 
 def assemble_features(gold: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
-    """Key, the features in contract order (nulls kept, calendar parts as integers) and the label."""
+    """Key, the features in model order (nulls kept, calendar parts as integers) and the label."""
     cols = [F.col(f).cast("int" if f in INTEGER_FEATURES else "double").alias(f) for f in features]
     return gold.select(*KEY, *cols, F.col(LABEL).alias("label"))
 

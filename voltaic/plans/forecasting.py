@@ -194,7 +194,7 @@ def _predict_test(store: ForecastStore, model: PipelineModel) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 model features in contract order and the label, per gold row."""
+    """The 30 model features in model order and the label, per gold row."""
     return assemble(Layers(spark, data_dir).gold)
 
 
@@ -284,5 +284,5 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each landed request against the 30-feature contract."""
+    """Check each landed request against the 30 model features."""
     return scoring.validate_requests(read_landed(spark, data_dir, "forecast_requests"))
