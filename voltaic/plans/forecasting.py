@@ -178,6 +178,13 @@ class ForecastStore:
         board = m.withColumn("is_winner", F.col("model") == F.lit(winner))
         out = overwrite_table(board, path)
         m.unpersist()
+        run_id = uuid.uuid4().hex[:12]
+        (
+            out.withColumns({"run": F.lit(self.run), "run_id": F.lit(run_id), "recorded_at": F.current_timestamp()})
+            .write.mode("append")
+            .partitionBy("run_id")
+            .parquet(f"{self.base}/run_metrics")
+        )
         return out
 
     def winner(self) -> tuple[PipelineModel, str, str]:
