@@ -53,3 +53,23 @@ def test_lookback_windows(spark, scratch):
     df.write.parquet(f"{scratch}/t")
     assert scan_table(spark, f"{scratch}/t", "landed_hours").count() == 6
     assert spark.sql("SELECT count(*) FROM landed_hours").first()[0] == 6
+
+
+def test_ingest_jobs_are_idempotent(spark, small_dir, scratch):
+    from voltaic.plans import ingest
+
+    spark.conf.set("spark.voltaic.lake.dir", f"{scratch}/lake")
+    try:
+        first = sorted(tuple(r)[:3] for r in ingest.ingest_demand_responses(spark, small_dir).collect())
+        second = sorted(tuple(r)[:3] for r in ingest.ingest_demand_responses(spark, small_dir).collect())
+        assert first and first == second
+        lake = ingest.BronzeLake(spark, small_dir, "ingest_demand_responses")
+        landed = lake.landed("demand_readings").count()
+        assert lake.demand().count() == landed + len(first)
+        keys = {(r.timestamp, r.region) for r in lake.landed("demand_readings").collect()}
+        assert not any((t, r) in keys for t, r, _ in first)
+        cov = {r.table_name: r for r in ingest.bronze_coverage(spark, small_dir).collect()}
+        assert cov["eia_demand"].n == landed + len(first)
+        assert cov["entso_load"].n > 0
+    finally:
+        spark.conf.unset("spark.voltaic.lake.dir")
