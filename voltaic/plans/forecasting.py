@@ -45,6 +45,20 @@ GRID_SCHEMA = T.StructType(
 )
 
 
+def search_key(features: list[str]) -> str:
+    """Short hash of what a saved search depends on: features, grids, sampling and seed.
+
+    Saved models and results are reused only by a job with the same settings.
+    """
+    import hashlib
+
+    parts = [
+        features, trees.GRID_TREES, trees.GRID_DEPTH, trees.GRID_RATE, trees.GRID_EXTRA,
+        trees.ROW_SAMPLE, trees.COLUMN_SAMPLE, trees.LEAFCAPPED_MIN_ROWS, trees.SEED,
+    ]
+    return hashlib.sha1(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:10]
+
+
 def ml_parallelism(spark: SparkSession) -> int:
     conf = spark.conf.get("spark.voltaic.ml.parallelism", None)
     return int(conf) if conf else max(1, spark.sparkContext.defaultParallelism)
@@ -61,7 +75,7 @@ class ForecastStore:
         self.run = run
         self.features = list(features)
         self.base = lake_dir(spark, data_dir, "forecasting")
-        self.root = f"{self.base}/{run}"
+        self.root = f"{self.base}/{run}-{search_key(self.features)}"
         self._split: DataFrame | None = None
 
     # -- data -------------------------------------------------------------
