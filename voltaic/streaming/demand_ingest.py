@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voltaic.schemas import SOURCE_EIA
 from voltaic.sources.bronze import time_bounded
 from voltaic.sources.decoders import decode_demand
-from voltaic.streaming.changelog import latest_per_key, read_log, write_batch
+from voltaic.streaming.changelog import read_log, write_batch
 
 LOG_SCHEMA = "timestamp timestamp, region string, demand_mwh double, fetched_at timestamp, response_id bigint, element int"
 
