@@ -153,3 +153,34 @@ def test_all_null_measure_fills_zero(spark):
     out = clean_weather(weather(spark, rows)).collect()
     assert {r.precipitation for r in out} == {0.0}
     assert set(WEATHER_MEASURES) <= set(out[0].asDict())
+
+
+def test_weather_median_rank_bound(spark, data_dir):
+    from voltaic.operators.cleaning import impute_median, keep_first_landing, nulls_last, weather_medians
+    from voltaic.sources.landed import read_landed
+
+    raw = read_landed(spark, data_dir, "weather_readings")
+    order = [F.col("ingested_at")]
+    for m in WEATHER_MEASURES:
+        order += nulls_last(m)
+    kept = keep_first_landing(
+        raw.dropna(subset=["timestamp", "region"]), ["timestamp", "region"], order,
+        WEATHER_MEASURES + ["ingested_at", "source"],
+    )
+    kept = kept.withColumns({m: F.when(~F.isnan(m), F.col(m)) for m in WEATHER_MEASURES}).cache()
+    meds = weather_medians(kept).first()
+    n_rows = kept.count()
+    for m in WEATHER_MEASURES:
+        vals = kept.where(F.col(m).isNotNull())
+        n = vals.count()
+        if n == 0:
+            assert meds[m] == 0.0
+            continue
+        raw_med = vals.agg(F.percentile_approx(m, 0.5, 10_000)).first()[0]
+        lt = vals.where(F.col(m) < raw_med).count()
+        le = vals.where(F.col(m) <= raw_med).count()
+        target = 0.5 * n
+        assert lt - 0.01 * n_rows <= target <= le + 0.01 * n_rows, m
+        assert meds[m] == round(raw_med, 2) or abs(meds[m] - raw_med) <= 0.005 + 1e-9
+    filled = impute_median(kept).where(F.col("temperature_2m").isNull()).count()
+    assert filled == 0
