@@ -34,10 +34,17 @@ def attach_one_row(rows: DataFrame, one_row: DataFrame, name: str = "_s") -> Dat
     return rows.withColumn(name, one_row.select(F.struct(*one_row.columns).alias(name)).scalar())
 
 
-def attach_stats(rows: DataFrame, stats: DataFrame, groups: list[str]) -> DataFrame:
-    """Give every row the statistics of its group (one-row statistics when there are no groups)."""
+def attach_stats(rows: DataFrame, stats: DataFrame, groups: list[str], small_groups: bool = False) -> DataFrame:
+    """Give every row the statistics of its group (one-row statistics when there are no groups).
+
+    ``small_groups`` says the groups are a short fixed list (column names,
+    histogram specs), so the statistics are broadcast and the rows are not
+    shuffled by a low-cardinality key. Otherwise the join is left to the
+    planner: adaptive execution broadcasts a small side at run time and
+    splits a skewed group's partition.
+    """
     if groups:
-        return rows.join(stats, groups, "inner")
+        return rows.join(F.broadcast(stats) if small_groups else stats, groups, "inner")
     with_s = attach_one_row(rows, stats, "_s")
     return with_s.withColumns({c: F.col(f"_s.{c}") for c in stats.columns}).drop("_s")
 
@@ -54,6 +61,7 @@ def exact_quantiles(
     fractions: dict[str, float],
     groups: list[str] | None = None,
     accuracy: int = EXACT_ACCURACY,
+    small_groups: bool = False,
 ) -> DataFrame:
     """One row per group with a column per named fraction (null-free groups only)."""
     groups = list(groups or [])
@@ -80,7 +88,7 @@ def exact_quantiles(
 
     # Pass 2: certify each band by counting what lies below and inside it.
     x = F.col("_x")
-    with_stats = attach_stats(base, stats, groups)
+    with_stats = attach_stats(base, stats, groups, small_groups)
     counts = []
     for i in range(len(qs)):
         lo, hi = F.col("_lo")[i], F.col("_hi")[i]
@@ -111,7 +119,7 @@ def exact_quantiles(
     bands = bands.select(*groups, F.array(*band_structs).alias("_bands"))
 
     # Pass 3: rank only the rows inside a band.
-    in_band = attach_stats(base, bands, groups).select(
+    in_band = attach_stats(base, bands, groups, small_groups).select(
         *groups,
         "_x",
         F.explode(F.filter("_bands", lambda b: (x >= b["lo"]) & (x <= b["hi"]))).alias("_b"),

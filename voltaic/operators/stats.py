@@ -62,7 +62,7 @@ def summary_quartiles(gold: DataFrame, columns: list[str] = SUMMARY_COLUMNS, pla
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    qs = exact_quantiles(lf, "value", QUARTILES, ["column_name"])
+    qs = exact_quantiles(lf, "value", QUARTILES, ["column_name"], small_groups=True)
     out = moments.join(qs, "column_name", "left")
     def r(c: str) -> Column:
         return F.bround(c, places).alias(c)
@@ -100,7 +100,7 @@ def missing_pct(df: DataFrame) -> DataFrame:
     )
 
 
-def _histogram_rows(lf: DataFrame, keys: list[str], bins_col: Column) -> DataFrame:
+def _histogram_rows(lf: DataFrame, keys: list[str], bins_col: Column, small_groups: bool = True) -> DataFrame:
     """Equal-width bins over each key group's [min, max]; the last bin also holds the max.
 
     Edges are ``lo + i·width``; a value goes to the bin whose edges hold it,
@@ -121,7 +121,7 @@ def _histogram_rows(lf: DataFrame, keys: list[str], bins_col: Column) -> DataFra
     def edge(i: Column) -> Column:
         return F.when(i >= F.col("_bins"), F.col("_hi")).otherwise(F.col("_lo") + i * F.col("_w"))
 
-    j = attach_stats(lf, bounds, keys)
+    j = attach_stats(lf, bounds, keys, small_groups)
     guess = F.least(F.greatest(F.floor((v - F.col("_lo")) / F.col("_w")), F.lit(0)), F.col("_bins") - 1)
     j = j.withColumn("_g", guess.cast("int"))
     j = j.withColumn("_g", F.when(v < edge(F.col("_g")), F.col("_g") - 1).otherwise(F.col("_g")))
@@ -156,19 +156,24 @@ def feature_histograms(gold: DataFrame, specs: list[tuple[str, int]] = HISTOGRAM
     lf = gold.select(F.inline(pairs)).where(F.col("value").isNotNull() & ~F.isnan("value"))
     hist = _histogram_rows(lf, ["column_name", "bins"], F.col("bins"))
     distinct_cols = list(dict.fromkeys(c for c, _ in specs))
-    med = exact_quantiles(long_form(gold, distinct_cols), "value", {"median": 0.5}, ["column_name"])
+    med = exact_quantiles(long_form(gold, distinct_cols), "value", {"median": 0.5}, ["column_name"],
+                          small_groups=True)
     return hist.join(med, "column_name", "left").select(
         "column_name", F.col("bins").cast("int").alias("bins"), "bin", "lo", "hi", "count", "median"
     )
 
 
-def histogram(df: DataFrame, column: str, bins: int, keys: list[str] | None = None) -> DataFrame:
-    """Equal-width histogram of one column, optionally one per key group."""
+def histogram(df: DataFrame, column: str, bins: int, keys: list[str] | None = None,
+              small_groups: bool = True) -> DataFrame:
+    """Equal-width histogram of one column, optionally one per key group.
+
+    Pass ``small_groups=False`` when the key groups are many.
+    """
     keys = list(keys or [])
     lf = df.select(*keys, F.col(column).cast("double").alias("value")).where(
         F.col("value").isNotNull() & ~F.isnan("value")
     )
-    return _histogram_rows(lf, keys, F.lit(bins))
+    return _histogram_rows(lf, keys, F.lit(bins), small_groups)
 
 
 def peak_histogram(gold: DataFrame, bins: int = 40) -> DataFrame:
