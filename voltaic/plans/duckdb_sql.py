@@ -270,6 +270,77 @@ SELECT split, count(*) AS n, {_re('avg(abs(y - p))', 2)} AS mae, {_re('sqrt(avg(
        CASE WHEN var_pop(y) > 0 THEN {_re('1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*))', 2)} END AS r2
 FROM s, m GROUP BY split"""
 
+FUEL_MIX_CTE = f"""
+mix_sums AS (
+  SELECT "timestamp", region,
+         {_r('sum(generation_mwh)', 2)} AS total_gen_mwh,
+         {_r('sum(CASE WHEN is_renewable = 1 THEN generation_mwh ELSE 0 END)', 2)} AS renewable_gen_mwh,
+         {_r("sum(CASE WHEN fuel_type = 'SUN' THEN generation_mwh ELSE 0 END)", 2)} AS solar_gen_mwh,
+         {_r("sum(CASE WHEN fuel_type = 'WND' THEN generation_mwh ELSE 0 END)", 2)} AS wind_gen_mwh,
+         {_r("sum(CASE WHEN fuel_type = 'COL' THEN generation_mwh ELSE 0 END)", 2)} AS coal_gen_mwh
+  FROM silver_generation GROUP BY "timestamp", region
+),
+gold_mix AS (
+  SELECT g.*, m.solar_gen_mwh, m.wind_gen_mwh, m.coal_gen_mwh,
+         CASE WHEN m.total_gen_mwh IS NULL THEN NULL
+              WHEN m.total_gen_mwh > 0 THEN {_r('m.renewable_gen_mwh / m.total_gen_mwh * 100', 2)}
+              ELSE 0.0 END AS renewable_pct
+  FROM gold_demand g LEFT JOIN mix_sums m USING ("timestamp", region)
+)"""
+
+_GOLD_MIX = _with(SILVER_DEMAND_CTE, SILVER_GENERATION_CTE, DEMAND_WINDOWS_CTE, FUEL_MIX_CTE)
+
+RENEWABLE_BY_HOUR_SQL = _GOLD_MIX + """
+SELECT hour_of_day, avg(renewable_pct) AS avg_renewable_pct FROM gold_mix GROUP BY hour_of_day ORDER BY hour_of_day"""
+
+DAY_TYPE_SUMMARY_SQL = _GOLD_MIX + f"""
+SELECT region, CASE WHEN is_weekend = 1 THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+       {_r('avg(demand_mwh)', 0)} AS avg_demand_mwh, {_r('avg(renewable_pct)', 1)} AS avg_renewable_pct,
+       count(*) AS rows
+FROM gold_mix GROUP BY 1, 2 ORDER BY region, day_type"""
+
+WEEKEND_PIVOT_SQL = _GOLD_MIX + """
+SELECT region, 'demand_mwh' AS measure,
+       avg(demand_mwh) FILTER (WHERE is_weekend = 0) AS weekday, avg(demand_mwh) FILTER (WHERE is_weekend = 1) AS weekend
+FROM gold_mix GROUP BY region
+UNION ALL
+SELECT region, 'renewable_pct',
+       avg(renewable_pct) FILTER (WHERE is_weekend = 0), avg(renewable_pct) FILTER (WHERE is_weekend = 1)
+FROM gold_mix GROUP BY region
+ORDER BY measure, weekday DESC NULLS LAST, region"""
+
+RENEWABLE_MIX_BY_REGION_SQL = _GOLD_MIX + f"""
+, per AS (
+  SELECT region, avg(renewable_pct) AS p, avg(solar_gen_mwh) AS s, avg(wind_gen_mwh) AS w, avg(coal_gen_mwh) AS c
+  FROM gold_mix GROUP BY region
+), both_rows AS (
+  SELECT * FROM per UNION ALL SELECT NULL, avg(p), avg(s), avg(w), avg(c) FROM per
+)
+SELECT region, {_re('p', 1)} AS avg_renewable_pct, {_re('s', 1)} AS avg_solar_mwh, {_re('w', 1)} AS avg_wind_mwh,
+       {_re('c', 1)} AS avg_coal_mwh
+FROM both_rows ORDER BY avg_renewable_pct DESC NULLS LAST, region NULLS LAST"""
+
+PEAK_HISTOGRAM_SQL = _with(SILVER_DEMAND_CTE, DEMAND_WINDOWS_CTE) + """
+, b AS (
+  SELECT is_peak_hour, min(demand_mwh) AS mn, max(demand_mwh) AS mx FROM gold_demand GROUP BY is_peak_hour
+), e AS (
+  SELECT is_peak_hour,
+         CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo0,
+         CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi0
+  FROM b
+), w AS (SELECT *, (hi0 - lo0) / 40 AS width FROM e),
+bins AS (
+  SELECT w.is_peak_hour, k.range::INT AS bin,
+         w.lo0 + (k.range - 1) * w.width AS lo,
+         CASE WHEN k.range = 40 THEN w.hi0 ELSE w.lo0 + k.range * w.width END AS hi
+  FROM w, range(1, 41) k
+)
+SELECT bins.is_peak_hour, bins.bin, bins.lo, bins.hi,
+       (SELECT count(*) FROM gold_demand g
+        WHERE g.is_peak_hour = bins.is_peak_hour AND g.demand_mwh >= bins.lo
+          AND (g.demand_mwh < bins.hi OR (bins.bin = 40 AND g.demand_mwh <= bins.hi))) AS count
+FROM bins"""
+
 ORACLE_SQL = {
     "silver_demand": SILVER_DEMAND_SQL,
     "silver_generation": SILVER_GENERATION_SQL,
@@ -290,4 +361,9 @@ ORACLE_SQL = {
     "iqr_outliers": IQR_OUTLIERS_SQL,
     "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
     "mean_baseline": MEAN_BASELINE_SQL,
+    "renewable_by_hour": RENEWABLE_BY_HOUR_SQL,
+    "day_type_summary": DAY_TYPE_SUMMARY_SQL,
+    "weekend_pivot": WEEKEND_PIVOT_SQL,
+    "renewable_mix_by_region": RENEWABLE_MIX_BY_REGION_SQL,
+    "peak_histogram": PEAK_HISTOGRAM_SQL,
 }
