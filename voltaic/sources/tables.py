@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +21,12 @@ LOAD_COL = "load_id"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    """True when ``path`` (a file or folder) exists on the cluster's file system."""
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException:
+        return False
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
