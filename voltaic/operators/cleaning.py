@@ -95,7 +95,7 @@ def clean_demand(bronze: DataFrame) -> DataFrame:
     df = cast_types(bronze, "timestamp", ["demand_mwh"])
     df = drop_null_keys(df, ["timestamp", "region", "demand_mwh"])
     df = range_filter(df, {"demand_mwh": (DEMAND_MIN_EXCLUSIVE, None)}, exclusive_low=("demand_mwh",))
-    df = keep_first_landing(
+    df = dedup_by_key(
         df,
         ["timestamp", "region"],
         [F.col("ingested_at"), F.col("demand_mwh")],
@@ -117,7 +117,7 @@ def clean_generation(bronze: DataFrame) -> DataFrame:
     df = cast_types(bronze, "timestamp", ["generation_mwh"])
     df = drop_null_keys(df, ["timestamp", "region", "fuel_type", "generation_mwh"])
     df = range_filter(df, {"generation_mwh": (GENERATION_MIN, None)})
-    df = keep_first_landing(
+    df = dedup_by_key(
         df,
         ["timestamp", "region", "fuel_type"],
         [F.col("ingested_at"), F.col("generation_mwh")],
@@ -163,9 +163,7 @@ def clean_weather(bronze: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFra
     order = [F.col("ingested_at")]
     for m in WEATHER_MEASURES:
         order += nulls_last(m)
-    df = keep_first_landing(
-        df, ["timestamp", "region"], order, WEATHER_MEASURES + ["ingested_at", "source"]
-    )
+    df = dedup_by_key(df, ["timestamp", "region"], order, WEATHER_MEASURES + ["ingested_at", "source"])
     df = impute_median(df, WEATHER_MEASURES, accuracy)
     df = range_filter(
         df,
