@@ -117,27 +117,34 @@ class ForecastStore:
         if done:
             return self.spark.read.parquet(self.grid_path())
         rows, history = [], []
-        train = trees.training_frame(self.split(), self.features)
-        par = ml_parallelism(self.spark)
+        todo = []
         for family in trees.FAMILIES:
             fam_path = f"{self.root}/grid_parts/{family}"
             if path_exists(self.spark, f"{fam_path}/_SUCCESS") and path_exists(
                 self.spark, f"{self.best_path(family)}/metadata"
             ):
                 rows.extend(r.asDict() for r in self.spark.read.parquet(fam_path).collect())
-                continue
-            start = time.time()
-            scores, best = trees.grid_search(train, self.features, family, par, f"{self.root}/cv_models")
-            seconds = time.time() - start
+            else:
+                todo.append(family)
+        train = trees.training_frame(self.split(), self.features) if todo else None
+        found = trees.grid_search_families(
+            train, self.features, {f: trees.grid(f) for f in todo}, ml_parallelism(self.spark),
+            f"{self.root}/cv_models",
+        ) if todo else {}
+        for family in todo:
+            scores, best, seconds = found[family]
             best_i = min(range(len(scores)), key=lambda i: (scores[i][1], i))
             fam_rows = [
                 dict(c.as_row(), cv_mae=m, is_best=(i == best_i)) for i, (c, m) in enumerate(scores)
             ]
             best.write().overwrite().save(self.best_path(family))
-            self.spark.createDataFrame(fam_rows, GRID_SCHEMA).write.mode("overwrite").parquet(fam_path)
+            self.spark.createDataFrame(fam_rows, GRID_SCHEMA).write.mode("overwrite").parquet(
+                f"{self.root}/grid_parts/{family}"
+            )
             rows.extend(fam_rows)
             history.append((family, scores[best_i][0], scores[best_i][1], seconds))
-        train.unpersist()
+        if train is not None:
+            train.unpersist()
         self._append_history(history)
         return overwrite_table(self.spark.createDataFrame(rows, GRID_SCHEMA), self.grid_path())
 
