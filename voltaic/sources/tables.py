@@ -74,7 +74,14 @@ def merge_new_rows(
     """
     spark = batch.sparkSession
     ensure_table(spark, path, schema)
-    fresh = batch.join(target.select(*keys), keys, "left_anti")
+    # Copies are counted map-side before the shuffle and the target's repeated
+    # keys collapse the same way, so a key or row repeated many times costs
+    # one shuffled row per task; the copies are expanded again afterwards.
+    cols = [f.name for f in schema.fields]
+    counted = batch.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    known = target.select(*keys).distinct()
+    fresh = counted.join(known, keys, "left_anti")
+    fresh = fresh.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     out = fresh.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     (
         out.withColumn(LOAD_COL, F.lit(load))
