@@ -50,17 +50,18 @@ def range_filter(df: DataFrame, rules: dict[str, tuple[float | None, float | Non
     """Keep rows whose columns lie in their [low, high] bounds (None: unbounded side).
 
     Columns named in ``exclusive_low`` need a value strictly above the low
-    bound. An unknown value fails its test.
+    bound. An unknown value fails its test (a comparison with null is not true).
     """
     cond = None
     for c, (lo, hi) in rules.items():
         x = F.col(c)
-        part = x.isNotNull()
+        parts = []
         if lo is not None:
-            part = part & ((x > lo) if c in exclusive_low else (x >= lo))
+            parts.append((x > lo) if c in exclusive_low else (x >= lo))
         if hi is not None:
-            part = part & (x <= hi)
-        cond = part if cond is None else cond & part
+            parts.append(x <= hi)
+        for part in parts:
+            cond = part if cond is None else cond & part
     return df.where(cond) if cond is not None else df
 
 
