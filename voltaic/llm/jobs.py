@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.llm.labelled import fold
+from voltaic.llm.language import identify_language
 from voltaic.llm.line_rules import judge_lines
 from voltaic.llm.packing import pack_documents
 from voltaic.llm.quality import fit_quality, score_quality
 from voltaic.llm.sentencepiece_bpe import encode_and_decode
 from voltaic.llm.tables import read_table
 from voltaic.llm.toxicity import fit_toxicity, score_toxicity
-from voltaic.llm.url_filter import BLOCKED_HOST_WORDS, address_rule, host_word_rule, judge_urls
+from voltaic.llm.url_filter import BLOCKED_HOST_WORDS, address_rule, host_and_path, host_word_rule, judge_urls
 
 #: Address rules that go before the host-word patterns.
 ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -89,3 +90,21 @@ def predictions(scored: DataFrame, held_out: Column) -> DataFrame:
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
         *[c for c in scored.columns if c not in ("doc_id", "score")],
     )
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; its feed's language code counts as declared, its source as the host."""
+    return identify_language(read_table(spark, data_dir, "documents"))
+
+
+def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page from its visible text, its ``lang`` attribute, and its host and address suffix."""
+    pages = read_table(spark, data_dir, "pages")
+    visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
+    rows = pages.select(
+        "page_id",
+        visible.alias("text"),
+        F.nullif(F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1), F.lit("")).alias("lang"),
+        host_and_path(F.col("url"))[0].alias("source"),
+    )
+    return identify_language(rows, id_col="page_id").withColumnRenamed("doc_id", "page_id")

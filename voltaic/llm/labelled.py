@@ -25,7 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
         .where("label = most")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
-        .select("doc_id", F.col("label").cast("int").alias("label"))
+        .select("doc_id", "label")
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id").agg(F.min_by("label", F.xxhash64("text")).alias("label"), F.min_by("text", F.xxhash64("text")).alias("text"))

@@ -88,7 +88,7 @@ def fit_quality(
     fifth of the sample sets the curve from margins to scores. Without both
     classes the model scores every text as the share of label 1, or as 0.5.
     """
-    sample = labelled_sample(docs, labels, label, usable, max_rows)
+    sample = labelled_sample(docs, labels, label, usable, max_rows).withColumn("label", F.col("label").cast("int"))
 
     def features(batches):
         for part in text_slices(batches, "text"):

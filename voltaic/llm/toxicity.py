@@ -111,7 +111,7 @@ def fit_toxicity(
     Only words of ``min_texts`` sampled texts or more that speak for toxicity
     get a weight. Without both classes no sentence is toxic.
     """
-    sample = staged(labelled_sample(docs, labels, label, usable, max_rows))
+    sample = staged(labelled_sample(docs, labels, label, usable, max_rows).withColumn("label", F.col("label").cast("int")))
     weights = np.zeros(WORDS)
     if sample.select("label").distinct().count() < 2:
         return ToxicityModel(weights, -30.0)
