@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from voltaic.llm.labelled import fold
 from voltaic.llm.language import identify_language
 from voltaic.llm.line_rules import judge_lines
+from voltaic.llm.near_duplicates import near_duplicate_classes
 from voltaic.llm.packing import pack_documents
 from voltaic.llm.quality import fit_quality, score_quality
 from voltaic.llm.sentencepiece_bpe import encode_and_decode
@@ -108,3 +109,8 @@ def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         host_and_path(F.col("url"))[0].alias("source"),
     )
     return identify_language(rows, id_col="page_id").withColumnRenamed("doc_id", "page_id")
+
+
+def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts of every document."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.llm.labelled import labelled_sample
-from voltaic.llm.texts import TRIGRAMS, map_slices, split_words, text_slices, trigram_hashes, word_codes
+from voltaic.llm.texts import TRIGRAMS, split_words, text_slices, trigram_hashes, word_codes
 
 #: A word that stands 2, 3, 5, 9 or 17 times in a row is an n-gram of its own, whatever the word.
 REPEATS = np.array([1, 2, 4, 8, 16])
@@ -115,16 +115,19 @@ def fit_quality(
     return QualityModel(weights, bias, *logistic_curve(margins, truth[judged]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every whole text; null and empty texts have no n-grams.
+def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Column:
+    """Score of each whole text, 0 to 1, higher is better; null and empty texts have no n-grams."""
+    shared = spark.sparkContext.broadcast(model)
 
-    One row comes back for each row of ``docs``; its other columns are ignored.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+        scores = [shared.value.scores(shared.value.margins(*ngram_indicators(p.column("text")), p.num_rows)) for p in parts]
+        return pa.array(np.concatenate([np.empty(0), *scores]))
 
-    def score(part: pa.RecordBatch) -> pa.RecordBatch:
-        scores = shared.value.scores(shared.value.margins(*ngram_indicators(part.column("text")), part.num_rows))
-        return pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+    return score(text)
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(map_slices(score, "text"), "doc_id bigint, score double")
+
+def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``score`` for each row of ``docs``; its other columns are ignored."""
+    return docs.select(F.col(id_col).alias("doc_id"), quality_score(docs.sparkSession, model, F.col(text_col)).alias("score"))
