@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.llm.tables import staged
@@ -15,6 +15,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: A pair at the least similarity shares no band in one of 20,000 cases.
 BANDS, ROWS = 25, 5
+#: Texts of each band that all others there are compared with, if they are still apart.
+LEADERS = 20
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,29 +91,38 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def link_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that join all pairs of similar texts which share a band, directly or through others.
+def link_texts(members: DataFrame, texts: DataFrame, leaders_later: int = LEADERS) -> DataFrame:
+    """Links (``a``, ``b``) between similar texts that share a band, enough to join what belongs together.
 
     ``members`` has a row for each ``band`` and ``node``; ``texts`` has each
-    node's ``text``. Texts are first compared with one leader of each of their
-    bands, so a large group of copies costs a comparison per text and band and
-    not one per pair. Then every pair of a band that is still apart is compared.
+    node's ``text``. In each band all texts are first compared with its leader:
+    the one whose bands are the most crowded, which in a group of altered copies
+    is the text closest to their source. What is still apart is then compared
+    with the next ``leaders_later`` texts by that order: in bands of no more
+    texts that is every pair, and in a larger one those with the fewest
+    alterations. So a large group costs a few comparisons per text and band,
+    not one per pair.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
         other = texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
         return pairs.join(texts.withColumnRenamed("node", "a"), "a").join(other, "b").select("a", "b", "text", "other").mapInArrow(map_slices(_verify, "text"), "a bigint, b bigint")
 
-    leaders = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
-    tried = staged(members.join(leaders, "band").where("a < node").select("a", F.col("node").alias("b")).distinct())
+    sizes = members.groupBy("band").agg(F.count("*").alias("n"))
+    rank = members.join(sizes, "band").groupBy("node").agg(F.struct(F.sum("n"), "node").alias("rank"))
+    leaders = members.join(rank, "node").groupBy("band").agg(F.max("rank").getField("node").alias("leader"))
+    pair = members.join(leaders, "band").where("leader != node").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
+    tried = staged(pair.distinct())
     links = staged(verified(tried))
     roots = components(links)
 
-    placed = members.join(leaders.select("band"), "band").join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     apart = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("band")
-    rest = staged(placed.join(apart, "band"))
-    one, two = rest.select("band", F.col("node").alias("a"), F.col("root").alias("root_a")), rest.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    pairs = one.join(two, "band").where("a < b and root_a != root_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    rest = staged(placed.join(apart, "band").join(rank, "node"))
+    first = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("rank")))
+    leading = rest.withColumn("place", first).where(F.col("place") <= leaders_later).select("band", F.col("node").alias("leader"), F.col("root").alias("other"))
+    pairs = rest.join(leading, "band").where("root != other").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
+    pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti")
     return links.union(staged(verified(pairs)))
 
 
