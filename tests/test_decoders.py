@@ -191,3 +191,20 @@ def test_zone_load_daily_and_forecast_skill(spark):
         weather_payload(spark, fc, "forecast", 2, datetime(2024, 1, 2, 12)))
     skill = forecast_skill(decode_weather(both)).collect()
     assert [(r.lead_day, r.pairs, r.mae, r.bias) for r in skill] == [(1, 2, 1.5, 0.5)]
+
+
+def test_one_odd_element_loses_only_itself(spark):
+    """A made-up response whose array also holds a number."""
+    body = '{"response":{"data":[7,{"period":"2024-01-05T03","value":"12"},"x"]}}'
+    p = spark.createDataFrame([(1, "CAL", datetime(2024, 1, 6), body)], "response_id long, region string, fetched_at timestamp, body string")
+    assert [(r.region, r.demand_mwh) for r in decode_demand(p).collect()] == [("CAL", 12.0)]
+
+
+def test_xml_elements_match_by_local_name(spark):
+    """A made-up document whose elements carry a prefix."""
+    body = (
+        '<n:Doc xmlns:n="urn:x"><n:TimeSeries><n:Period><n:timeInterval><n:start>2024-01-05T00:00Z</n:start></n:timeInterval>'
+        "<n:resolution>PT60M</n:resolution><n:Point><n:position>2</n:position><n:quantity>5</n:quantity></n:Point></n:Period></n:TimeSeries></n:Doc>"
+    )
+    d = spark.createDataFrame([(1, "FR", body)], "doc_id long, zone string, body string")
+    assert [(r.timestamp, r.load_mw) for r in decode_load_xml(d).collect()] == [(datetime(2024, 1, 5, 1), 5.0)]

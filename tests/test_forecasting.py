@@ -150,6 +150,21 @@ def test_validate_and_truncate(spark):
     assert feats[8].hour_of_day == 7.0 and tuple(feats[8])[1:] == tuple(feats[9])[1:]
 
 
+def test_odd_requests_never_end_the_job(spark):
+    """Bodies made up for the test: values that look like numbers, text after the body, huge numbers."""
+    full = {f: 1.5 for f in MODEL_FEATURES}
+    bodies = [
+        request(dict(full, precipitation="Infinity")),
+        request(json.dumps(full)),
+        request(full) + " x",
+        request(full) + "{}",
+        request(dict(full, hour_of_day=1e30)),
+        request(dict(full, hour_of_day=-1.5)),
+    ]
+    reqs = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    assert {r.request_id: r.hour_of_day for r in request_features(reqs).collect()} == {4: 1e30, 5: -1.0}
+
+
 def test_prefix_scoring_equals_separate_fits(spark, small_dir, scratch):
     from voltaic.ml.split import assemble_features
     from voltaic.plans.layers import Layers

@@ -101,3 +101,13 @@ def test_sample_equals_smallest_hashes(spark):
     h = F.xxhash64(F.lit(42), F.col("region"), F.col("timestamp"))
     brute = g.withColumn("_u", h.bitwiseAND(F.lit((1 << 62) - 1))).orderBy("_u", "region", "timestamp").limit(50)
     assert got == {(r.region, r.timestamp) for r in brute.collect()}
+
+
+def test_empty_column_keeps_its_row(spark):
+    from voltaic.operators.stats import describe_features, summary_quartiles
+
+    df = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
+    for report in (summary_quartiles, describe_features):
+        rows = {r.column_name: r for r in report(df, ["a", "b"]).collect()}
+        assert (rows["a"]["count"], rows["a"].mean) == (2, 2.0)
+        assert (rows["b"]["count"], rows["b"].mean) == (0, None)

@@ -73,3 +73,32 @@ def test_ingest_jobs_are_idempotent(spark, small_dir, scratch):
         assert cov["entso_load"].n > 0
     finally:
         spark.conf.unset("spark.voltaic.lake.dir")
+
+
+def test_later_load_keeps_earlier_rows(spark, small_dir, scratch):
+    """Landings arrive in two days; the second day's folder holds only its own."""
+    from voltaic.plans.ingest import BronzeLake
+    from voltaic.sources.landed import read_landed
+
+    payloads = read_landed(spark, small_dir, "demand_payloads")
+    last = payloads.agg({"fetched_at": "max"}).first()[0]
+    days = {"one": payloads.where(payloads.fetched_at < last), "two": payloads.where(payloads.fetched_at == last)}
+    spark.conf.set("spark.voltaic.lake.dir", f"{scratch}/lake")
+    try:
+        lakes = {}
+        for day, landed in days.items():
+            landed.write.parquet(f"{scratch}/{day}/demand_payloads.parquet")
+            read_landed(spark, small_dir, "demand_readings").limit(0).write.parquet(f"{scratch}/{day}/demand_readings.parquet")
+            lakes[day] = BronzeLake(spark, f"{scratch}/{day}", "daily")
+            lakes[day].root = f"{scratch}/lake/shared"
+        rows = lambda: {tuple(r) for r in lakes["one"].demand().collect()}
+        lakes["one"].ingest_demand()
+        first = rows()
+        lakes["two"].ingest_demand()
+        both = rows()
+        assert first and first < both
+        lakes["one"].ingest_demand()
+        lakes["two"].ingest_demand()
+        assert rows() == both
+    finally:
+        spark.conf.unset("spark.voltaic.lake.dir")

@@ -53,16 +53,16 @@ SAMPLE_SEED = 42
 
 
 def summary_quartiles(gold: DataFrame, columns: list[str] = SUMMARY_COLUMNS, places: int = 2) -> DataFrame:
-    """count, mean, std, min, quartiles and max per column over its non-null values."""
-    lf = long_form(gold, columns).where(F.col("value").isNotNull())
+    """count, mean, std, min, quartiles and max per column over its non-null values; a column without any keeps its row."""
+    lf = long_form(gold, columns)
     moments = lf.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
+        F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    qs = exact_quantiles(lf, "value", QUARTILES, ["column_name"], small_groups=True)
+    qs = exact_quantiles(lf.where(F.col("value").isNotNull()), "value", QUARTILES, ["column_name"], small_groups=True)
     out = moments.join(qs, "column_name", "left")
     def r(c: str) -> Column:
         return F.bround(c, places).alias(c)
@@ -74,9 +74,8 @@ def summary_quartiles(gold: DataFrame, columns: list[str] = SUMMARY_COLUMNS, pla
 
 def describe_features(gold: DataFrame, columns: list[str] = DESCRIBE_COLUMNS) -> DataFrame:
     """Typed count, mean, sample std, min and max per column (``describe()`` returns strings)."""
-    lf = long_form(gold, columns).where(F.col("value").isNotNull())
-    return lf.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
+    return long_form(gold, columns).groupBy("column_name").agg(
+        F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),

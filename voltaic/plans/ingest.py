@@ -13,7 +13,7 @@ from voltaic.operators.reports import table_coverage
 from voltaic.schemas import BRONZE_DEMAND, BRONZE_GENERATION, BRONZE_LOAD, BRONZE_WEATHER
 from voltaic.session import configure, lake_dir
 from voltaic.sources import bronze
-from voltaic.sources.landed import read_landed, table_path
+from voltaic.sources.landed import read_landed
 from voltaic.sources.rejects import payload_rejects as find_rejects
 from voltaic.sources.tables import bronze_view, load_id, overwrite_table
 
@@ -36,7 +36,7 @@ class BronzeLake:
         return f"{self.root}/bronze/{table}"
 
     def load_of(self, kind: str, *params: object) -> str:
-        return load_id(kind, table_path(self.data_dir, kind), *params)
+        return load_id(self.landed(kind), "doc_id" if kind == "load_documents" else "response_id", kind, *params)
 
     def ingest_demand(self) -> DataFrame:
         return bronze.load_demand(

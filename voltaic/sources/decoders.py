@@ -26,7 +26,7 @@ EIA_RECORD = T.StructType(
     ]
 )
 EIA_BODY = T.StructType(
-    [T.StructField("response", T.StructType([T.StructField("data", T.ArrayType(EIA_RECORD))]))]
+    [T.StructField("response", T.StructType([T.StructField("data", T.ArrayType(T.StringType()))]))]
 )
 
 WEATHER_BODY = T.StructType(
@@ -55,7 +55,7 @@ XML_BODY = T.StructType(
         T.StructField("_corrupt_record", T.StringType()),
     ]
 )
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreNamespace": "true"}
 
 
 def utc_hour(text: Column) -> Column:
@@ -74,15 +74,19 @@ def decimal_value(text: Column) -> Column:
 
 
 def eia_records(payloads: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per element of ``response.data``, with its position in the body (from 0)."""
+    """One row per element of ``response.data``, with its position in the body (from 0).
+
+    Elements are parsed one by one, so one that isn't an object only loses itself.
+    """
     extra = list(extra or [])
     parsed = payloads.select(
         "response_id", "region", "fetched_at", *extra,
         F.from_json("body", EIA_BODY)["response"]["data"].alias("_data"),
     )
-    return parsed.select(
-        "response_id", "region", "fetched_at", *extra, F.posexplode("_data").alias("element", "_r")
+    elements = parsed.select(
+        "response_id", "region", "fetched_at", *extra, F.posexplode("_data").alias("element", "_text")
     )
+    return elements.withColumn("_r", F.from_json("_text", EIA_RECORD)).drop("_text")
 
 
 def decode_demand(payloads: DataFrame) -> DataFrame:

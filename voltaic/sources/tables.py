@@ -38,9 +38,15 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return df.sparkSession.read.parquet(path)
 
 
-def load_id(*parts: object) -> str:
-    """Deterministic id of a load from what defines it (inputs and parameters)."""
-    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
+def load_id(landings: DataFrame, id_col: str, *parts: object) -> str:
+    """Deterministic id of a load from the landings that it decodes and its parameters.
+
+    Other landings give another id, so a later load never replaces an earlier
+    one; the same landings in any order give the same id.
+    """
+    mark = F.xxhash64(id_col, "fetched_at")
+    found = landings.agg(F.count("*"), F.bit_xor(mark), F.sum(mark.cast("decimal(38,0)"))).first()
+    return hashlib.sha1("|".join(map(str, [*found, *parts])).encode()).hexdigest()[:16]
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -70,10 +76,14 @@ def merge_new_rows(
     ``target`` is the table before this load (landed rows plus other loads).
     Keys compare with ``=``, so null keys never match and such rows are
     inserted; rows sharing a new key inside the batch are all inserted;
-    nothing is updated. Returns the rows of this load.
+    nothing is updated. A load that already stands in the table stays as it is.
+    Returns the rows of this load.
     """
     spark = batch.sparkSession
     ensure_table(spark, path, schema)
+    loaded = read_appends(spark, path, schema).where(F.col(LOAD_COL) == load).drop(LOAD_COL)
+    if loaded.take(1):
+        return loaded
     # Copies are counted map-side before the shuffle and the target's repeated
     # keys collapse the same way, so a key or row repeated many times costs
     # one shuffled row per task; the copies are expanded again afterwards.
