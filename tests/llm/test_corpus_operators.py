@@ -210,3 +210,16 @@ def test_classifiers_hold_up_on_held_out_documents(spark, data_dir):
     found = identify_language(docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang"))))
     agree = found.join(docs, "doc_id").where("doc_id % 2 = 1").agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0]
     assert agree > 0.99
+
+
+def test_many_shards_agree_with_few(spark):
+    docs = spark.createDataFrame([(i, prose(i % 37, 30) + " " + prose(i + 500, 20)) for i in range(300)], "doc_id long, text string")
+    asked = F.col("doc_id") % 50 == 0
+    few = {(r.query_id, r.rank): round(r.score, 6) for r in related_documents(docs, asked, k=20).collect() if r.rank <= 2}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        many = {(r.query_id, r.rank): round(r.score, 6) for r in related_documents(docs.repartition(12), asked, k=2).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert many == few

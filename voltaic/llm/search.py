@@ -50,8 +50,8 @@ class Shard:
         self.block_start = np.searchsorted(number[edge], np.arange(len(vocabulary) + 1))
         self.ids, self.blocks = rows["doc_id"].to_numpy(), -(-len(rows) // BLOCK_ROWS)
 
-    def top(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` documents and all that tie with the last, with their scores.
+    def top(self, terms: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` documents that score ``least`` or more, and all that tie with the last, with their scores.
 
         A block's bound is the sum of its terms' highest impacts. The blocks with
         the best bounds set the score to beat; then only blocks whose bound
@@ -64,15 +64,16 @@ class Shard:
             return postings, np.empty(0)
         doc, impact = self.doc[postings], self.impact[postings]
         bound = np.bincount(self.block[maxima], self.highest[maxima], minlength=self.blocks)
-        threshold = 0.0
-        if np.count_nonzero(bound) > k:
+        threshold = least
+        if not least and np.count_nonzero(bound) > k:
             chosen = bound[doc // BLOCK_ROWS] >= np.partition(bound, -k)[-k]
             scores = np.bincount(doc[chosen], impact[chosen])
             threshold = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
-            chosen = bound[doc // BLOCK_ROWS] >= threshold * (1 - 1e-9)
-            doc, impact = doc[chosen], impact[chosen]
-        found, place = np.unique(doc, return_inverse=True)
-        scores = np.bincount(place, impact)
+        chosen = bound[doc // BLOCK_ROWS] >= threshold * (1 - 1e-9)
+        found, place = np.unique(doc[chosen], return_inverse=True)
+        scores = np.bincount(place, impact[chosen])
+        good = scores >= least * (1 - 1e-9)
+        found, scores = found[good], scores[good]
         if len(found) > k:
             best = scores >= np.partition(scores, -k)[-k]
             found, scores = found[best], scores[best]
@@ -113,30 +114,46 @@ def related_documents(docs: DataFrame, is_query: Column, k: int = 10, query_term
 
 
 def _search(index: DataFrame, queries: DataFrame, k: int, mean_length: float) -> DataFrame:
-    """Each shard's best documents for one block of queries."""
+    """Documents that hold all of the best ``k`` for one block of queries.
+
+    Shards first tell only their best score for each query. The k-th highest of
+    these is a score that the result can't fall below, so the second search
+    skips more blocks, and shards return little besides the result.
+    """
     asked = queries.toPandas().sort_values(["doc_id", "term"])
     vocabulary, first, number = np.unique(asked["term"].to_numpy(), return_index=True, return_inverse=True)
     ids, starts = np.unique(asked["doc_id"].to_numpy(), return_index=True)
     shared = index.sparkSession.sparkContext.broadcast((vocabulary, asked["idf"].to_numpy()[first], ids, np.split(number, starts[1:])))
 
-    def answers(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def answers(rows: list[pa.RecordBatch], wanted: int, least: np.ndarray) -> pa.RecordBatch:
         vocabulary, idf, ids, terms = shared.value
         shard, out = Shard(pa.Table.from_batches(rows).combine_chunks(), vocabulary, idf, mean_length), []
-        for query, numbers in zip(ids, terms):
-            docs, scores = shard.top(numbers, k + 1)
+        for query, numbers, bar in zip(ids, terms, least):
+            docs, scores = shard.top(numbers, wanted + 1, bar)
             other = docs != query
-            out.append((np.full(other.sum(), query), docs[other], scores[other]))
+            docs, scores = docs[other], scores[other]
+            if wanted == 1:
+                docs, scores = docs[np.argsort(-scores)[:1]], scores[np.argsort(-scores)[:1]]
+            out.append((np.full(len(docs), query), docs, scores))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "doc_id", "score"])
 
-    def search(batches):
-        held, count = [], 0
-        for batch in batches:
-            held.append(batch)
-            count += batch.num_rows
-            if count >= SHARD_ROWS:
-                yield answers(held)
-                held, count = [], 0
-        if count:
-            yield answers(held)
-
-    return index.mapInArrow(search, "query_id bigint, doc_id bigint, score double")
+    def searched(wanted: int, bars) -> DataFrame:
+        def search(batches):
+            held, count = [], 0
+            for batch in batches:
+                held.append(batch)
+                count += batch.num_rows
+                if count >= SHARD_ROWS:
+                    yield answers(held, wanted, bars.value)
+                    held, count = [], 0
+            if count:
+                yield answers(held, wanted, bars.value)
+
+        return index.mapInArrow(search, "query_id bigint, doc_id bigint, score double")
+
+    context, bars = index.sparkSession.sparkContext, np.zeros(len(ids))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+    best = searched(1, context.broadcast(bars)).dropDuplicates(["query_id", "doc_id"])
+    reached = best.withColumn("place", place).where(F.col("place") == k).select("query_id", "score").toPandas()
+    bars[np.searchsorted(ids, reached["query_id"].to_numpy())] = reached["score"]
+    return searched(k, context.broadcast(bars))
