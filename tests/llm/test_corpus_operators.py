@@ -115,6 +115,11 @@ def test_near_duplicates_match_all_pairs(spark):
             for k in r.sample(range(120), r.choice([0, 1, 2, 3, 6])):
                 changed[k] = r.choice(WORDS)
             texts.append(" ".join(changed))
+    drifting = prose(99, 120).split()
+    for _ in range(60):
+        for k in r.sample(range(120), 2):
+            drifting[k] = r.choice(WORDS)
+        texts.append(" ".join(drifting))
     sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
     root = list(range(len(texts)))
     for a in range(len(texts)):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.tables import staged
@@ -15,8 +18,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: A pair at the least similarity shares no band in one of 20,000 cases.
 BANDS, ROWS = 25, 5
-#: Texts of each band that all others there are compared with, if they are still apart.
-LEADERS = 20
+#: 64-bit words of a text's sketch.
+SKETCH = 16
+#: Parts that each band is split into where its texts are compared by sketch.
+PARTS = 8
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,6 +56,16 @@ def signatures(hashes: np.ndarray, text: np.ndarray, weights: np.ndarray, rows:
     return holder.reshape(rows, size)
 
 
+def odd_sketches(hashes: np.ndarray, text: np.ndarray, rows: int) -> np.ndarray:
+    """Bits by text: whether an odd number of its shingles fell on each.
+
+    The sketches of two texts differ in no more bits than the texts differ in shingles.
+    """
+    bits = SKETCH * 64
+    fallen = np.bincount(text * bits + (mix(hashes) % np.uint64(bits)).astype(np.int64), minlength=rows * bits)
+    return np.packbits((fallen & 1).astype(np.uint8)).view(np.int64)
+
+
 def _bands(part: pa.RecordBatch) -> pa.RecordBatch:
     hashes, text, counts = shingles(part.column("text"))
     # The logarithm keeps a line repeated throughout a text from drowning the rest.
@@ -61,7 +76,13 @@ def _bands(part: pa.RecordBatch) -> pa.RecordBatch:
     some = np.bincount(text, minlength=part.num_rows) > 0
     ends = np.append(0, np.cumsum(some * BANDS))
     bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[some].ravel().view(np.int64)))
-    return pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("node"), bands], ["doc_id", "node", "bands"])
+    sketches = pa.ListArray.from_arrays(
+        pa.array(np.arange(part.num_rows + 1) * SKETCH, pa.int32()), pa.array(odd_sketches(hashes, text, part.num_rows))
+    )
+    size = pa.array(np.bincount(text, minlength=part.num_rows))
+    return pa.RecordBatch.from_arrays(
+        [part.column("doc_id"), part.column("node"), bands, size, sketches], ["doc_id", "node", "bands", "size", "sketch"]
+    )
 
 
 def _verify(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -91,17 +112,22 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def link_texts(members: DataFrame, texts: DataFrame, leaders_later: int = LEADERS) -> DataFrame:
-    """Links (``a``, ``b``) between similar texts that share a band, enough to join what belongs together.
+def may_be_similar(size: Column, sketch: Column, other_size: Column, other_sketch: Column) -> Column:
+    """False only for texts that can't be near duplicates: their sketches differ in more bits than the shingles of such texts may."""
+    differing = reduce(add, [F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH)])
+    return differing <= (size + other_size) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+
+
+def link_texts(members: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between similar texts that share a band, enough to join all that such links connect.
 
     ``members`` has a row for each ``band`` and ``node``; ``texts`` has each
-    node's ``text``. In each band all texts are first compared with its leader:
-    the one whose bands are the most crowded, which in a group of altered copies
-    is the text closest to their source. What is still apart is then compared
-    with the next ``leaders_later`` texts by that order: in bands of no more
-    texts that is every pair, and in a larger one those with the fewest
-    alterations. So a large group costs a few comparisons per text and band,
-    not one per pair.
+    node's ``text``, ``sketches`` its ``size`` in shingles and its ``sketch``.
+    In each band all texts are first compared with its leader: the one whose
+    bands are the most crowded, which in a group of altered copies is the text
+    closest to their source. Texts outside the largest component that a band
+    then holds are compared with all of the band that they aren't connected
+    to: by sketch within the join, which loses no similar pair, then by text.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -114,16 +140,21 @@ def link_texts(members: DataFrame, texts: DataFrame, leaders_later: int = LEADER
     pair = members.join(leaders, "band").where("leader != node").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
     tried = staged(pair.distinct())
     links = staged(verified(tried))
-    roots = components(links)
 
-    placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("band")
-    rest = staged(placed.join(apart, "band").join(rank, "node"))
-    first = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("rank")))
-    leading = rest.withColumn("place", first).where(F.col("place") <= leaders_later).select("band", F.col("node").alias("leader"), F.col("root").alias("other"))
-    pairs = rest.join(leading, "band").where("root != other").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
-    pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti")
-    return links.union(staged(verified(pairs)))
+    placed = members.join(components(links), "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    held = placed.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root")).getField("root").alias("main"), F.count("*").alias("roots"))
+    apart = staged(placed.join(held.where("roots > 1"), "band").join(sketches, "node"))
+    outside = apart.where("root != main").select(
+        "band", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "sketch")], F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    )
+    close = may_be_similar(F.col("size"), F.col("sketch"), F.col("other_size"), F.col("other_sketch"))
+    pairs = (
+        apart.withColumn("part", F.pmod("node", F.lit(PARTS)).cast("int"))
+        .join(outside, ["band", "part"])
+        .where((F.col("root") != F.col("other_root")) & close)
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+    )
+    return links.union(staged(verified(pairs.distinct().join(tried, ["a", "b"], "left_anti"))))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -137,14 +168,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    signed = staged(rows.select("doc_id", "node", "text").mapInArrow(map_slices(_bands, "text"), "doc_id bigint, node bigint, bands array<bigint>"))
+    signed = staged(rows.select("doc_id", "node", "text").mapInArrow(map_slices(_bands, "text"), "doc_id bigint, node bigint, bands array<bigint>, size bigint, sketch array<bigint>"))
     members = signed.select("node", F.explode("bands").alias("band")).distinct()
     crowded = members.groupBy("band").count().where("count > 1").select("band")
     members = staged(members.join(crowded, "band"))
     wanted = members.select("node").distinct()
     texts = staged(rows.select("node", "text").join(wanted, "node", "left_semi").dropDuplicates(["node"]))
 
-    roots = components(link_texts(members, texts))
+    sketches = signed.select("node", "size", "sketch").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    roots = components(link_texts(members, texts, sketches))
     placed = signed.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(classes, "root").select("doc_id", "class_id", "class_size")
