@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from voltaic.ml import trees
@@ -10,6 +11,7 @@ from voltaic.ml.split import assemble_features, chronological_split
 from voltaic.operators.cleaning import clean_generation
 from voltaic.operators.features import hourly_fuel_mix
 from voltaic.plans import explore, reports
+from voltaic.plans.forecasting import fingerprint
 from voltaic.plans.layers import Layers
 from voltaic.schemas import MODEL_FEATURES
 
@@ -53,3 +55,25 @@ def test_model_beats_baseline_and_reloads(spark, small_dir, scratch):
     model.write().overwrite().save(f"{scratch}/m")
     again = PipelineModel.load(f"{scratch}/m").transform(test)
     assert sorted(r.prediction for r in pred.collect()) == sorted(r.prediction for r in again.collect())
+
+
+def test_fuel_mix_shuffles_generation_once(spark, data_dir):
+    raw = Layers(spark, data_dir).landed("generation_readings")
+    assert len(re.findall(r"(?m)^\W*Exchange hashpartitioning", physical(hourly_fuel_mix(clean_generation(raw))))) == 1
+
+
+def test_demand_statistics_read_only_demand(spark, data_dir):
+    plan = physical(Layers(spark, data_dir).gold.select("region", "timestamp", "demand_mwh"))
+    assert "demand_readings" in plan
+    assert "generation_readings" not in plan and "weather_readings" not in plan
+
+
+def test_same_rows_in_another_order_train_the_same_model(spark, small_dir):
+    split = chronological_split(assemble_features(Layers(spark, small_dir).gold)).persist()
+    shuffled = split.repartition(7, "region").sortWithinPartitions(F.desc("timestamp"))
+    candidate = trees.Candidate("depthwise", 5, 3, 0.1, 5)
+    models = [trees.fit(trees.training_frame(s, MODEL_FEATURES), MODEL_FEATURES, candidate) for s in (split, shuffled)]
+    first, second = ([r.prediction for r in m.transform(split).orderBy("row_index").collect()] for m in models)
+    assert first == pytest.approx(second, rel=1e-12)
+    changed = split.withColumn("label", F.when(F.col("row_index") == 3, 1.0).otherwise(F.col("label")))
+    assert fingerprint(split) == fingerprint(shuffled) != fingerprint(changed)

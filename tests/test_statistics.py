@@ -111,3 +111,14 @@ def test_empty_column_keeps_its_row(spark):
         rows = {r.column_name: r for r in report(df, ["a", "b"]).collect()}
         assert (rows["a"]["count"], rows["a"].mean) == (2, 2.0)
         assert (rows["b"]["count"], rows["b"].mean) == (0, None)
+
+
+def test_exact_quantiles_of_mostly_equal_values(spark):
+    rng = np.random.default_rng(3)
+    values = np.where(rng.random(4000) < 0.9, 7.0, rng.normal(7, 5, 4000).round(1))
+    fractions = {"low": 0.04, "q1": 0.25, "median": 0.5, "high": 0.961, "top": 1.0}
+    df = spark.createDataFrame([("all", float(v)) for v in values] + [("one", 2.0)], "g string, v double")
+    got = {r.g: r for r in exact_quantiles(df, "v", fractions, ["g"]).collect()}
+    for name, q in fractions.items():
+        assert got["all"][name] == pytest.approx(np.quantile(values, q))
+        assert got["one"][name] == 2.0

@@ -113,11 +113,13 @@ def clean_generation(bronze: DataFrame) -> DataFrame:
 
     The renewable flag is read from the code as landed and only then is the
     code normalised, so a landed ``" sun"`` becomes ``SUN`` with flag 0 and can
-    sit beside a ``SUN`` row of the same hour.
+    sit beside a ``SUN`` row of the same hour. All fuels of an hour and region
+    share a partition, so that the hourly mix needs no further shuffle.
     """
     df = cast_types(bronze, "timestamp", ["generation_mwh"])
     df = drop_null_keys(df, ["timestamp", "region", "fuel_type", "generation_mwh"])
     df = range_filter(df, {"generation_mwh": (GENERATION_MIN, None)})
+    df = df.repartition("timestamp", "region")
     df = dedup_by_key(
         df,
         ["timestamp", "region", "fuel_type"],

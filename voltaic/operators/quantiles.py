@@ -9,8 +9,10 @@ three passes of mergeable aggregations plus one small window:
 2. per group: how many values fall below each lower bound and inside each
    band, which certifies that the band holds the target ranks (a band that
    fails the check widens to [min, max], so the result is exact regardless);
-3. only the rows inside a band are ranked, with a window partitioned by
-   (group, quantile): about 6·n/accuracy rows per partition.
+3. only the values inside a band are ranked, with a window partitioned by
+   (group, quantile). Equal values are counted first, so a value that many
+   rows share is one row there; at most about 6·n/accuracy rows, and as many
+   as there are distinct values in the band, reach a partition.
 
 One-row statistics reach the data as scalar subqueries; grouped statistics
 are joined on the group keys, so no step is a cross join.
@@ -18,7 +20,7 @@ are joined on the group keys, so no step is a cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXACT_ACCURACY = 10_000
@@ -118,18 +120,23 @@ def exact_quantiles(
         )
     bands = bands.select(*groups, F.array(*band_structs).alias("_bands"))
 
-    # Pass 3: rank only the rows inside a band.
+    # Pass 3: rank only the distinct values inside a band, each with the ranks that its rows take.
     in_band = attach_stats(base, bands, groups, small_groups).select(
         *groups,
         "_x",
         F.explode(F.filter("_bands", lambda b: (x >= b["lo"]) & (x <= b["hi"]))).alias("_b"),
     )
-    w = Window.partitionBy(*groups, F.col("_b.qi")).orderBy("_x")
-    ranked = in_band.withColumn("_rank", F.col("_b.offset") + F.row_number().over(w) - 1)
-    picked = ranked.where((F.col("_rank") == F.col("_b.kf")) | (F.col("_rank") == F.col("_b.kc")))
+    tied = in_band.groupBy(*groups, "_b", "_x").agg(F.count(F.lit(1)).alias("_rows"))
+    w = Window.partitionBy(*groups, F.col("_b.qi")).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = tied.withColumn("_end", F.col("_b.offset") + F.sum("_rows").over(w))
+
+    def holds(rank: str) -> Column:
+        return (F.col(rank) < F.col("_end")) & (F.col(rank) >= F.col("_end") - F.col("_rows"))
+
+    picked = ranked.where(holds("_b.kf") | holds("_b.kc"))
     per_q = picked.groupBy(*groups, F.col("_b.qi").alias("qi")).agg(
-        F.max(F.when(F.col("_rank") == F.col("_b.kf"), x)).alias("vf"),
-        F.max(F.when(F.col("_rank") == F.col("_b.kc"), x)).alias("vc"),
+        F.max(F.when(holds("_b.kf"), x)).alias("vf"),
+        F.max(F.when(holds("_b.kc"), x)).alias("vc"),
         F.first(F.col("_b.pos") - F.col("_b.kf")).alias("frac"),
     )
     per_q = per_q.withColumn("v", F.col("vf") + (F.col("vc") - F.col("vf")) * F.col("frac"))

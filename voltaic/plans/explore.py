@@ -22,7 +22,7 @@ GOLD_NULL_COLUMNS = [
 
 def summary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, min, exact quartiles and max of five gold columns."""
-    return stats.summary_quartiles(Layers(spark, data_dir).gold_materialized)
+    return stats.summary_quartiles(Layers(spark, data_dir).gold_columns(*stats.SUMMARY_COLUMNS))
 
 
 def missing_pct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,22 +32,22 @@ def missing_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms with medians of demand, log demand, features and the ratio."""
-    return stats.feature_histograms(Layers(spark, data_dir).gold_materialized)
+    return stats.feature_histograms(Layers(spark, data_dir).gold_columns(*dict(stats.HISTOGRAMS)))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows whose demand lies outside the interquartile fences."""
-    return stats.iqr_outliers(Layers(spark, data_dir).gold_materialized)
+    return stats.iqr_outliers(Layers(spark, data_dir).gold_columns("region", "timestamp", "demand_mwh"))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of gold demand."""
-    return stats.box_stats(Layers(spark, data_dir).gold_materialized)
+    return stats.box_stats(Layers(spark, data_dir).gold_columns("demand_mwh"))
 
 
 def region_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and count of gold demand per region."""
-    return stats.region_demand_stats(Layers(spark, data_dir).gold_materialized)
+    return stats.region_demand_stats(Layers(spark, data_dir).gold_columns("region", "demand_mwh"))
 
 
 def time_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ its results are read back, so a resumed run does only the missing work.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +52,6 @@ def search_key(features: list[str]) -> str:
 
     Saved models and results are reused only by a job with the same settings.
     """
-    import hashlib
-
     parts = [
         features, trees.GRID_TREES, trees.GRID_DEPTH, trees.GRID_RATE, trees.GRID_EXTRA,
         trees.ROW_SAMPLE, trees.COLUMN_SAMPLE, trees.LEAFCAPPED_MIN_ROWS, trees.SEED,
@@ -59,6 +59,12 @@ def search_key(features: list[str]) -> str:
     return hashlib.sha1(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:10]
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """Short text that tells the contents of a table, whatever the order of its rows."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    return hashlib.sha1(str(tuple(rows.agg(F.count(F.lit(1)), total).first())).encode()).hexdigest()[:10]
+
+
 def ml_parallelism(spark: SparkSession) -> int:
     conf = spark.conf.get("spark.voltaic.ml.parallelism", None)
     return int(conf) if conf else max(1, spark.sparkContext.defaultParallelism)
@@ -75,9 +81,13 @@ class ForecastStore:
         self.run = run
         self.features = list(features)
         self.base = lake_dir(spark, data_dir, "forecasting")
-        self.root = f"{self.base}/{run}-{search_key(self.features)}"
         self._split: DataFrame | None = None
 
+    @cached_property
+    def root(self) -> str:
+        """Folder of the models and results for these settings and exactly these rows; changed data gets a new one."""
+        return f"{self.base}/{self.run}-{search_key(self.features)}-{fingerprint(self.split())}"
+
     # -- data -------------------------------------------------------------
     def split(self) -> DataFrame:
         """Gold rows with features, label, row index, split and fold (all 30 features kept).
@@ -87,7 +97,7 @@ class ForecastStore:
         """
         if self._split is None:
             rows = split_rows(assemble(self.layers.gold, MODEL_FEATURES))
-            self._split = overwrite_table(rows, f"{self.root}/split_{uuid.uuid4().hex[:8]}")
+            self._split = overwrite_table(rows, f"{self.base}/split_{uuid.uuid4().hex[:8]}")
         return self._split
 
     def rows(self, which: str) -> DataFrame:
@@ -183,10 +193,7 @@ class ForecastStore:
         preds = parts[0]
         for p in parts[1:]:
             preds = preds.unionByName(p)
-        m = regression_metrics(preds, ["model", "split"]).select(
-            "model", "split", "n", *[F.bround(c, 2).alias(c) for c in ["mae", "rmse", "r2"]]
-        )
-        m = m.cache()
+        m = regression_metrics(preds, ["model", "split"]).cache()
         test = {r["model"]: r["mae"] for r in m.where(F.col("split") == "test").collect()}
         dep, leaf = trees.MODEL_NAMES["depthwise"], trees.MODEL_NAMES["leafcapped"]
         winner = leaf if test.get(leaf) is not None and test[leaf] < test.get(dep, float("inf")) else dep
@@ -196,7 +203,8 @@ class ForecastStore:
         self.spark.createDataFrame(meta, "model_name string, features string").write.mode("overwrite").parquet(
             f"{self.root}/winner_meta"
         )
-        board = m.withColumn("is_winner", F.col("model") == F.lit(winner))
+        rounded = [F.bround(c, 2).alias(c) for c in ["mae", "rmse", "r2"]]
+        board = m.select("model", "split", "n", *rounded, (F.col("model") == F.lit(winner)).alias("is_winner"))
         out = overwrite_table(board, path)
         m.unpersist()
         run_id = uuid.uuid4().hex[:12]

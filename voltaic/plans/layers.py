@@ -46,7 +46,9 @@ class Layers:
     def gold(self) -> DataFrame:
         return build_gold(self.silver_demand, self.silver_generation, self.silver_weather)
 
-    @cached_property
-    def gold_materialized(self) -> DataFrame:
-        """The gold rows checkpointed once, for statistics that pass over them several times."""
-        return materialize(self.gold)
+    def gold_columns(self, *columns: str) -> DataFrame:
+        """Some gold columns, checkpointed for statistics that pass over them several times.
+
+        Choosing the columns first leaves out the joins and windows that none of them needs.
+        """
+        return materialize(self.gold.select(*columns))
