@@ -182,7 +182,7 @@ def test_pieces_equal_the_library():
 def test_search_equals_scoring_every_document(spark):
     docs = [(i, prose(i % 37, 30) + " " + prose(i + 500, 20)) for i in range(300)]
     got = collections.defaultdict(list)
-    for r in related_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 50 == 0, k=5, query_terms=200).orderBy("rank").collect():
+    for r in related_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 50 == 0, k=5).orderBy("rank").collect():
         got[r.query_id].append(round(r.score, 6))
     counts = [collections.Counter(w.strip(MARKS) for w in t.lower().split()) for _, t in docs]
     texts, mean = collections.Counter(w for c in counts for w in c), sum(sum(c.values()) for c in counts) / len(docs)

@@ -1,4 +1,4 @@
-"""Exact top-k BM25 search: sharded inverted indexes with block-max pruning, merged with global statistics."""
+"""Exact top-k BM25 search: sharded inverted indexes, merged with global statistics."""
 
 from __future__ import annotations
 
@@ -14,9 +14,8 @@ from voltaic.llm.texts import hash_strings, map_slices, split_words, word_codes
 
 K1, B = 1.2, 0.75
 SHARD_ROWS = 20_000
-BLOCK_ROWS = 64
-#: Queries that are sent to the executors at a time.
-QUERY_BLOCK = 200_000
+#: Queries that are sent to the executors at a time, each with all its terms.
+QUERY_BLOCK = 10_000
 MARKS = ".,;:!?\"'()[]{}"
 
 
@@ -32,7 +31,7 @@ def _terms(part: pa.RecordBatch) -> pa.RecordBatch:
 
 
 class Shard:
-    """Inverted index of some documents over the terms that queries hold, with each block's highest impact."""
+    """Inverted index of some documents over the terms that queries hold."""
 
     def __init__(self, rows: pa.Table, vocabulary: np.ndarray, idf: np.ndarray, mean_length: float):
         terms = pc.list_flatten(rows["terms"]).to_numpy()
@@ -44,50 +43,32 @@ class Shard:
         length = rows["length"].to_numpy()[self.doc]
         self.impact = idf[number] * count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
         self.start = np.searchsorted(number, np.arange(len(vocabulary) + 1))
-        edge = np.flatnonzero(np.append(True, (np.diff(number) != 0) | (np.diff(self.doc // BLOCK_ROWS) != 0))[: len(number)])
-        self.block = self.doc[edge] // BLOCK_ROWS
-        self.highest = np.maximum.reduceat(self.impact, edge) if len(edge) else self.impact
-        self.block_start = np.searchsorted(number[edge], np.arange(len(vocabulary) + 1))
-        self.ids, self.blocks = rows["doc_id"].to_numpy(), -(-len(rows) // BLOCK_ROWS)
-
-    def top(self, terms: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` documents that score ``least`` or more, and all that tie with the last, with their scores.
-
-        A block's bound is the sum of its terms' highest impacts. The blocks with
-        the best bounds set the score to beat; then only blocks whose bound
-        reaches it are scored.
+        self.ids = rows["doc_id"].to_numpy()
+
+    def top(self, query: int, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` documents besides ``query`` that hold any of ``terms``, best first, with their scores.
+
+        Every posting is scored. A whole text has so many terms that bounds by
+        block of documents would rule out next to nothing.
         """
-        spans = [np.arange(self.start[t], self.start[t + 1]) for t in terms]
-        bounds = [np.arange(self.block_start[t], self.block_start[t + 1]) for t in terms]
-        postings, maxima = np.concatenate(spans), np.concatenate(bounds)
-        if not len(postings):
-            return postings, np.empty(0)
-        doc, impact = self.doc[postings], self.impact[postings]
-        bound = np.bincount(self.block[maxima], self.highest[maxima], minlength=self.blocks)
-        threshold = least
-        if not least and np.count_nonzero(bound) > k:
-            chosen = bound[doc // BLOCK_ROWS] >= np.partition(bound, -k)[-k]
-            scores = np.bincount(doc[chosen], impact[chosen])
-            threshold = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
-        chosen = bound[doc // BLOCK_ROWS] >= threshold * (1 - 1e-9)
-        found, place = np.unique(doc[chosen], return_inverse=True)
-        scores = np.bincount(place, impact[chosen])
-        good = scores >= least * (1 - 1e-9)
-        found, scores = found[good], scores[good]
-        if len(found) > k:
-            best = scores >= np.partition(scores, -k)[-k]
-            found, scores = found[best], scores[best]
-        return self.ids[found], scores
-
-
-def related_documents(docs: DataFrame, is_query: Column, k: int = 10, query_terms: int = 12, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        spans = [slice(a, b) for a, b in zip(self.start[terms], self.start[terms + 1]) if a < b]
+        if not spans:
+            return self.ids[:0], np.empty(0)
+        scores = np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.impact[s] for s in spans]), minlength=len(self.ids))
+        scores[self.ids == query] = 0
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+        found = np.flatnonzero((scores >= least) & (scores > 0))
+        found = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
+        return self.ids[found], scores[found]
+
+
+def related_documents(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``k`` documents that BM25 ranks highest for each query document, itself left out.
 
-    A query is made of the ``query_terms`` terms of its whole text with the
-    highest count times rarity; every document is searched. Returns
-    ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``. Ties go to the
-    smaller id. Rows without an id or text are neither queries nor found;
-    of repeated ids any row may be found. Other columns are ignored.
+    A query is made of all distinct terms of its whole text; every document is
+    searched. Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``.
+    Ties go to the smaller id. Rows without an id or text are neither queries
+    nor found; of repeated ids any row may be found. Other columns are ignored.
     """
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), is_query.alias("is_query"))
@@ -97,10 +78,7 @@ def related_documents(docs: DataFrame, is_query: Column, k: int = 10, query_term
     idf = F.log(1 + (total["rows"] - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
 
     asked = index.join(rows.where("is_query").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    asked = asked.select("doc_id", F.explode(F.arrays_zip("terms", "counts")).alias("t")).select("doc_id", "t.terms", "t.counts")
-    weighed = asked.join(frequency, asked["terms"] == frequency["term"]).select("doc_id", "term", idf.alias("idf"), (F.col("counts") * idf).alias("weight"))
-    best = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("weight"), "term"))
-    queries = staged(weighed.withColumn("place", best).where(F.col("place") <= query_terms).select("doc_id", "term", "idf"))
+    queries = staged(asked.select("doc_id", F.explode("terms").alias("term")).join(frequency, "term").select("doc_id", "term", idf.alias("idf")))
 
     blocks = -(-queries.select("doc_id").distinct().count() // QUERY_BLOCK)
     found = [_search(index, queries.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == b), k, total["length"]) for b in range(blocks)]
@@ -116,44 +94,35 @@ def related_documents(docs: DataFrame, is_query: Column, k: int = 10, query_term
 def _search(index: DataFrame, queries: DataFrame, k: int, mean_length: float) -> DataFrame:
     """Documents that hold all of the best ``k`` for one block of queries.
 
-    Shards first tell only their best score for each query. The k-th highest of
-    these is a score that the result can't fall below, so the second search
-    skips more blocks, and shards return little besides the result.
+    Each shard finds its own best ``k``. The k-th highest of the shards' best
+    scores is one that the result can't fall below, so little besides the
+    result is left to merge.
     """
     asked = queries.toPandas().sort_values(["doc_id", "term"])
     vocabulary, first, number = np.unique(asked["term"].to_numpy(), return_index=True, return_inverse=True)
     ids, starts = np.unique(asked["doc_id"].to_numpy(), return_index=True)
-    shared = index.sparkSession.sparkContext.broadcast((vocabulary, asked["idf"].to_numpy()[first], ids, np.split(number, starts[1:])))
+    shared = index.sparkSession.sparkContext.broadcast((vocabulary, asked["idf"].to_numpy()[first], ids, number, np.append(starts, len(number))))
 
-    def answers(rows: list[pa.RecordBatch], wanted: int, least: np.ndarray) -> pa.RecordBatch:
-        vocabulary, idf, ids, terms = shared.value
+    def answers(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        vocabulary, idf, ids, number, starts = shared.value
         shard, out = Shard(pa.Table.from_batches(rows).combine_chunks(), vocabulary, idf, mean_length), []
-        for query, numbers, bar in zip(ids, terms, least):
-            docs, scores = shard.top(numbers, wanted + 1, bar)
-            other = docs != query
-            docs, scores = docs[other], scores[other]
-            if wanted == 1:
-                docs, scores = docs[np.argsort(-scores)[:1]], scores[np.argsort(-scores)[:1]]
-            out.append((np.full(len(docs), query), docs, scores))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "doc_id", "score"])
-
-    def searched(wanted: int, bars) -> DataFrame:
-        def search(batches):
-            held, count = [], 0
-            for batch in batches:
-                held.append(batch)
-                count += batch.num_rows
-                if count >= SHARD_ROWS:
-                    yield answers(held, wanted, bars.value)
-                    held, count = [], 0
-            if count:
-                yield answers(held, wanted, bars.value)
-
-        return index.mapInArrow(search, "query_id bigint, doc_id bigint, score double")
-
-    context, bars = index.sparkSession.sparkContext, np.zeros(len(ids))
+        for query, start, end in zip(ids, starts, starts[1:]):
+            docs, scores = shard.top(query, number[start:end], k)
+            out.append((np.full(len(docs), query), docs, scores, np.arange(len(docs)) == 0))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "doc_id", "score", "best"])
+
+    def search(batches):
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += batch.num_rows
+            if count >= SHARD_ROWS:
+                yield answers(held)
+                held, count = [], 0
+        if count:
+            yield answers(held)
+
+    found = staged(index.mapInArrow(search, "query_id bigint, doc_id bigint, score double, best boolean"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
-    best = searched(1, context.broadcast(bars)).dropDuplicates(["query_id", "doc_id"])
-    reached = best.withColumn("place", place).where(F.col("place") == k).select("query_id", "score").toPandas()
-    bars[np.searchsorted(ids, reached["query_id"].to_numpy())] = reached["score"]
-    return searched(k, context.broadcast(bars))
+    bars = found.where("best").withColumn("place", place).where(F.col("place") == k).select("query_id", F.col("score").alias("bar"))
+    return found.join(F.broadcast(bars), "query_id", "left").where("bar is null or score >= bar").select("query_id", "doc_id", "score")
