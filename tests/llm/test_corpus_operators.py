@@ -9,7 +9,6 @@ import math
 import os
 import random
 import re
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -139,8 +138,8 @@ def test_packing_is_gapless_and_keeps_all_ids(spark, odd):
     want = collections.Counter()
     for i, text in texts_of(odd):
         ids = model.encode(text, add_special_tokens=False).ids + [0]
-        want.update((i, k // 64, len(ids[k : k + 64]), zlib.crc32(np.array(ids[k : k + 64], "<u4").tobytes())) for k in range(0, len(ids), 64))
-    assert collections.Counter((r.doc_id, r.piece, r.length, r.ids_crc32) for r in rows) == want
+        want.update((i, k // 64, len(ids[k : k + 64]), tuple(ids[k : k + 64])) for k in range(0, len(ids), 64))
+    assert collections.Counter((r.doc_id, r.piece, r.length, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in rows) == want
     end = collections.Counter()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == end[r.sequence_id]

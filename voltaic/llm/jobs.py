@@ -56,8 +56,9 @@ def judge_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack every document into sequences of at most 2048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    """Pack every document into sequences of at most 2048 tokens; a checksum stands for each piece's ids."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,12 +116,16 @@ def pack(pieces: DataFrame, capacity: int, keys: tuple[str, ...] = ("doc_id", "p
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where each piece of each document goes: its ``sequence_id`` and ``offset``, with a checksum of its ids.
+    """The token ids of each piece of each document, with the ``sequence_id`` and ``offset`` where they go.
 
-    All documents are packed, null and empty ones and repeated rows too. Other
-    columns are ignored; an empty table gives no rows.
+    ``ids`` holds ``length`` unsigned 32-bit numbers, little-endian; a sequence
+    is its pieces' ids by ``offset``. All documents are packed, null and empty
+    ones and repeated rows too. Other columns are ignored; an empty table gives
+    no rows.
     """
-    pieces = token_pieces(docs, tokenizer_file, capacity, id_col, text_col).select(
-        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32")
-    )
-    return pack(staged(pieces), capacity)
+    pieces = token_pieces(docs, tokenizer_file, capacity, id_col, text_col)
+    pieces = staged(pieces.withColumn("length", (F.octet_length("ids") / 4).cast("bigint")).withColumn("row", F.monotonically_increasing_id()))
+    # Pieces are ranked without their ids, which are by far the most data.
+    places = pack(pieces.select("doc_id", "piece", "length", "row"), capacity, ("doc_id", "piece", "row"))
+    placed = pieces.join(places.select("row", "sequence_id", "offset"), "row")
+    return placed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
