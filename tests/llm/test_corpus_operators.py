@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from voltaic.llm.labelled import fold
 from voltaic.llm.language import identify_language
-from voltaic.llm.line_rules import judge_lines
+from voltaic.llm.line_rules import judge_lines, without_lines
 from voltaic.llm.near_duplicates import near_duplicate_classes
 from voltaic.llm.packing import fit_lengths, pack_documents
 from voltaic.llm.quality import fit_quality, score_quality
@@ -105,6 +105,17 @@ def test_shared_lines_deplete_a_document(spark):
     assert all(r.kept for r in judge_lines(docs, max_documents=8).collect())
 
 
+def test_shared_lines_can_be_taken_out_of_the_text(spark):
+    menu = prose(7, 12)
+    own = [f"{prose(100 + i)}\n\n{prose(200 + i)}" for i in range(8)]
+    rows = [(i, f"{menu}\n{t}\n{menu.upper()}\n", "h") for i, t in enumerate(own)] + [(8, own[0], "h"), (8, own[0], "h")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string")
+    judged = judge_lines(docs, max_documents=5).select("doc_id", "removed_lines", "removed_words").distinct()
+    got = {r.doc_id: r for r in docs.distinct().join(judged, "doc_id").withColumn("left", without_lines(F.col("text"), F.col("removed_lines"))).collect()}
+    assert all((got[i].removed_lines, got[i].removed_words, got[i].left) == ([0, 4], 24, f"{own[i]}\n") for i in range(8))
+    assert (got[8].removed_lines, got[8].left) == (None, own[0])
+
+
 def test_near_duplicates_match_all_pairs(spark):
     r, texts = random.Random(5), []
     for source in range(6):

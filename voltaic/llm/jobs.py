@@ -52,7 +52,7 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics and line rules for every document; ``source`` is its host."""
-    return judge_lines(read_table(spark, data_dir, "documents"))
+    return judge_lines(read_table(spark, data_dir, "documents")).drop("removed_lines")
 
 
 def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:

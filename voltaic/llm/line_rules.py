@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.tables import staged
@@ -19,9 +19,9 @@ MAX_REPEATED_PERCENT = 20
 
 STATISTICS = (
     "doc_id bigint, host string, text_hash bigint, n_words bigint, word_chars bigint, n_symbols bigint,"
-    " n_dup_lines bigint, n_repeat_words bigint, lines array<struct<line: bigint, words: int>>"
+    " n_dup_lines bigint, n_repeat_words bigint, lines array<struct<line: bigint, words: int, number: int>>"
 )
-_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))
+_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32()), ("number", pa.int32())]))
 
 
 def _statistics(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -56,10 +56,9 @@ def _statistics(part: pa.RecordBatch) -> pa.RecordBatch:
     starts = np.cumsum(line_words)[full] - line_words[full]
     place = (np.arange(len(words)) - np.repeat(starts, line_words[full])).astype(np.uint64)
     keys = np.add.reduceat(mix(lowered + mix(place)), starts) if len(full) else np.empty(0, np.uint64)
-    shared = pd.DataFrame({"text": line_text[full], "line": keys.view(np.int64), "words": line_words[full]})
-    shared = shared.groupby(["text", "line"], sort=True)["words"].sum().reset_index()
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(shared["text"], minlength=rows))])
-    values = pa.StructArray.from_arrays([pa.array(shared["line"], pa.int64()), pa.array(shared["words"], pa.int32())], ["line", "words"])
+    number = full - np.searchsorted(line_text, line_text[full])
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(line_text[full], minlength=rows))])
+    values = [pa.array(keys.view(np.int64)), pa.array(line_words[full], pa.int32()), pa.array(number, pa.int32())]
 
     columns = {
         "doc_id": part.column("doc_id").cast(pa.int64()),
@@ -70,17 +69,23 @@ def _statistics(part: pa.RecordBatch) -> pa.RecordBatch:
         "n_symbols": symbols,
         "n_dup_lines": np.bincount(line_text[full][repeated], minlength=rows),
         "n_repeat_words": np.bincount(owner[covered], minlength=rows),
-        "lines": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values).cast(_LINES),
+        "lines": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(values, ["line", "words", "number"])).cast(_LINES),
     }
     return pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v, pa.int64()) for k, v in columns.items()})
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Word, symbol and repetition counts of each whole text, with its distinct normalised lines."""
+    """Word, symbol and repetition counts of each whole text, with its normalised lines and their numbers."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
     return rows.mapInArrow(map_slices(_statistics, "text"), STATISTICS)
 
 
+def without_lines(text: Column, numbers: Column) -> Column:
+    """``text`` without its lines of these ``numbers``, counted from 0; whole if they are null."""
+    left = F.filter(F.split(text, "\n"), lambda line, number: ~F.array_contains(numbers, number))
+    return F.when(numbers.isNull(), text).otherwise(F.array_join(left, "\n"))
+
+
 def judge_lines(
     docs: DataFrame,
     max_documents: int = 20,
@@ -97,13 +102,16 @@ def judge_lines(
     went with such lines and fewer than ``MIN_WORDS`` remain. Exact copies
     count as one text, so copying a page doesn't make its lines furniture.
 
+    ``removed_lines`` has the numbers of the lines taken out, from 0, or null if
+    there are none; ``without_lines`` gives the text that is left.
+
     One row comes back for each row of ``docs``, repeated rows included. A null
     or empty text has no words and so fails the word rules; rows without a host
     share one. Other columns of ``docs`` are ignored.
     """
     stats = staged(text_statistics(docs, id_col, text_col, host_col))
     lines = stats.select("doc_id", "host", "text_hash", F.explode("lines").alias("l")).select(
-        "doc_id", F.coalesce("host", F.lit("")).alias("host"), "text_hash", "l.line", "l.words"
+        "doc_id", F.coalesce("host", F.lit("")).alias("host"), "text_hash", "l.line", "l.words", "l.number"
     )
     furniture = (
         lines.groupBy("host", "line")
@@ -111,13 +119,13 @@ def judge_lines(
         .where(F.col("texts") > max_documents)
         .select("host", "line")
     )
-    # Repeated rows have the same lines, so each line of a text is taken once.
+    # Repeated rows have the same lines, so each line number of a text is taken once.
     removed = (
         lines.join(furniture, ["host", "line"])
-        .groupBy("doc_id", "host", "text_hash", "line")
+        .groupBy("doc_id", "host", "text_hash", "number")
         .agg(F.max("words").alias("words"))
         .groupBy("doc_id", "host", "text_hash")
-        .agg(F.sum("words").alias("removed"))
+        .agg(F.sum("words").alias("removed"), F.sort_array(F.collect_list("number")).alias("removed_lines"))
     )
     s, r = stats.drop("lines").alias("s"), removed.alias("r")
     same = (
@@ -130,11 +138,11 @@ def judge_lines(
     depleted = (left < MIN_WORDS) & (F.col("removed_words") > max_removed * F.col("n_words"))
     return (
         s.join(r, same, "left")
-        .select("s.*", F.coalesce("r.removed", F.lit(0)).alias("removed_words"))
+        .select("s.*", F.coalesce("r.removed", F.lit(0)).alias("removed_words"), "r.removed_lines")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~depleted)
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "base_failed", "kept", "removed_words",
+            "base_failed", "kept", "removed_words", "removed_lines",
         )
     )
