@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltaic.llm.labelled import fold
-from voltaic.llm.language import identify_language
+from voltaic.llm.language import fit_languages, identify_language
 from voltaic.llm.line_rules import judge_lines, without_lines
 from voltaic.llm.near_duplicates import near_duplicate_classes
 from voltaic.llm.packing import fit_lengths, pack_documents
@@ -227,6 +227,12 @@ def test_classifiers_hold_up_on_held_out_documents(spark, data_dir):
     assert agree > 0.99
 
 
+def test_rare_languages_are_learned_from_the_whole_table(spark):
+    rows = [(i, prose(i, 5), "xx" if i % 400 == 0 else "yy") for i in range(4000)] + [(4000 + i, prose(i, 5), "zz") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, declared string")
+    assert fit_languages(docs, 50).languages == ["xx", "yy"]
+
+
 def test_many_shards_agree_with_few(spark):
     docs = spark.createDataFrame([(i, prose(i % 37, 30) + " " + prose(i + 500, 20)) for i in range(300)], "doc_id long, text string")
     asked = F.col("doc_id") % 50 == 0

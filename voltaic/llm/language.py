@@ -28,13 +28,19 @@ class LanguageModel:
     grams: np.ndarray
 
 
-def fit_languages(docs: DataFrame, max_rows: int = 10_000, min_texts: int = 5) -> LanguageModel:
-    """N-gram frequencies by declared language, from at most ``max_rows`` documents.
+def fit_languages(docs: DataFrame, max_texts: int = 2_500, min_texts: int = 5) -> LanguageModel:
+    """N-gram frequencies by declared language, from about ``max_texts`` documents of each.
 
-    ``docs`` has ``doc_id``, ``text`` and ``declared``. Languages that fewer
-    than ``min_texts`` of them declare are unknown to the model.
+    ``docs`` has ``doc_id``, ``text`` and ``declared``. Languages are counted
+    over all documents, and rare ones are learned from all of theirs; those that
+    fewer than ``min_texts`` declare are unknown to the model.
     """
-    sample = staged(labelled_sample(docs, docs, "declared", F.col("declared") != "", max_rows))
+    declared = docs.where("declared != ''").groupBy("declared").agg(F.count_distinct("doc_id").alias("texts")).where(F.col("texts") >= min_texts)
+    declared = staged(declared)
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("texts") < max_texts << 20
+    labels = docs.select("doc_id", "declared").join(F.broadcast(declared), "declared").where(drawn)
+    # The draw bounds the sample; twice its expected size leaves none of it out.
+    sample = staged(labelled_sample(docs, labels, "declared", F.lit(True), 2 * max_texts * max(declared.count(), 1)))
     found = sample.groupBy("label").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts)
     languages = sorted(r["label"] for r in found.collect())
 
