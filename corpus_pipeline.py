@@ -31,9 +31,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents whose language can't be told, and those that are unlike other texts in it."""
     rows = with_row_hash(docs)
-    unclear = identify_language(rows, id_col="row_hash").where(F.col("language").isNull() | (F.col("confidence") < MIN_CONFIDENCE))
+    found = identify_language(rows, id_col="row_hash")
+    unclear = found.where(F.col("language").isNull() | (F.col("confidence") < MIN_CONFIDENCE) | ~F.col("typical"))
     return rows.join(unclear.select(F.col("doc_id").alias("row_hash")), "row_hash", "left_anti").select(docs.columns)
 
 

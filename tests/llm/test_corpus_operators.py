@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from voltaic.llm.labelled import fold
 from voltaic.llm.language import fit_languages, identify_language
 from voltaic.llm.line_rules import judge_lines, without_lines
@@ -233,6 +234,13 @@ def test_rare_languages_are_learned_from_the_whole_table(spark):
     assert fit_languages(docs, 50).languages == ["xx", "yy"]
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    other = prose(999).translate(str.maketrans("aeioubdfgklmnprst", "yöäüåcwhqxzvjčšžł"))
+    rows = [(i, prose(i), "xx", "h") for i in range(200)] + [(200, other, None, "h"), (201, "0123 4567 89 " * 20, "xx", "h"), (202, "#$% *** <<>> " * 20, None, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == list(range(200))
+
+
 def test_many_shards_agree_with_few(spark):
     docs = spark.createDataFrame([(i, prose(i % 37, 30) + " " + prose(i + 500, 20)) for i in range(300)], "doc_id long, text string")
     asked = F.col("doc_id") % 50 == 0

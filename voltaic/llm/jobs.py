@@ -99,7 +99,7 @@ def predictions(scored: DataFrame, held_out: Column) -> DataFrame:
 
 def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; its feed's language code counts as declared, its source as the host."""
-    return identify_language(read_table(spark, data_dir, "documents"))
+    return identify_language(read_table(spark, data_dir, "documents")).drop("typical")
 
 
 def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.nullif(F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1), F.lit("")).alias("lang"),
         host_and_path(F.col("url"))[0].alias("source"),
     )
-    return identify_language(rows, id_col="page_id").withColumnRenamed("doc_id", "page_id")
+    return identify_language(rows, id_col="page_id").drop("typical").withColumnRenamed("doc_id", "page_id")
 
 
 def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

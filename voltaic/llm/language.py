@@ -18,14 +18,25 @@ from voltaic.llm.texts import TRIGRAMS, map_slices, text_slices, trigram_hashes
 TEMPER = 0.1
 #: Documents that the level above a host or suffix counts for.
 PRIOR_WEIGHT = 10.0
+#: A text's mean log likelihood varies as if it had no more n-grams than this.
+MOST_GRAMS = 300
+#: How much further below the usual likelihood a text may lie than 99 in 100 sampled texts do.
+TOLERANCE = 1.5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probability of each text n-gram in each language."""
+    """Log probability of each text n-gram in each language.
+
+    ``usual`` is the median of the mean log likelihood that texts of each
+    language reach, and ``allowed`` how far below it a text may lie, for a
+    text of one n-gram; longer ones vary less.
+    """
 
     languages: list[str]
     grams: np.ndarray
+    usual: np.ndarray
+    allowed: float
 
 
 def fit_languages(docs: DataFrame, max_texts: int = 2_500, min_texts: int = 5) -> LanguageModel:
@@ -56,7 +67,27 @@ def fit_languages(docs: DataFrame, max_texts: int = 2_500, min_texts: int = 5) -
     counts = np.zeros(len(languages) * TRIGRAMS)
     counts[table["key"]] = table["n"]
     counts = counts.reshape(len(languages), TRIGRAMS) + 0.1
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast((counts, counts.sum(axis=1)))
+
+    def likelihood(batches):
+        counts, totals = shared.value
+        for part in text_slices(batches, "text"):
+            grams, owner = trigram_hashes(pc.utf8_lower(part.column("text")))
+            language = pc.fill_null(pc.index_in(part.column("label"), pa.array(languages, pa.string())), -1).to_numpy(zero_copy_only=False)
+            inside = language[owner] >= 0
+            grams, owner = grams[inside].astype(np.int64), owner[inside]
+            # Each text is judged by what the others of its language hold.
+            _, place, own = np.unique(owner * TRIGRAMS + grams, return_inverse=True, return_counts=True)
+            n = np.bincount(owner, minlength=part.num_rows)
+            logs = np.log((counts[language[owner], grams] - own[place]) / (totals[language[owner]] - n[owner]))
+            some = np.flatnonzero(n)
+            mean = np.bincount(owner, logs, minlength=part.num_rows)[some] / n[some]
+            yield pa.RecordBatch.from_arrays([pa.array(language[some], pa.int32()), pa.array(n[some], pa.int64()), pa.array(mean, pa.float64())], ["language", "n", "mean"])
+
+    reached = sample.select("text", "label").mapInArrow(likelihood, "language int, n bigint, mean double").toPandas()
+    usual = reached.groupby("language")["mean"].median().reindex(range(len(languages)), fill_value=0.0).to_numpy()
+    below = (usual[reached["language"]] - reached["mean"]) / np.sqrt(1 / reached["n"] + 1 / MOST_GRAMS) if len(reached) else np.zeros(1)
+    return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32), usual, TOLERANCE * float(np.quantile(below, 0.99)))
 
 
 def text_evidence(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -67,18 +98,23 @@ def text_evidence(docs: DataFrame, model: LanguageModel) -> DataFrame:
         rows, languages = part.num_rows, shared.value.languages
         grams, owner = trigram_hashes(pc.utf8_lower(pc.fill_null(part.column("text"), "")))
         logs = np.array([np.bincount(owner, g[grams], minlength=rows) for g in shared.value.grams]).reshape(len(languages), rows).T * TEMPER
-        empty = np.bincount(owner, minlength=rows) == 0
+        found = np.bincount(owner, minlength=rows)
+        empty = found == 0
         best = pa.array(logs.argmax(axis=1) if languages else np.zeros(rows, int), pa.int32(), mask=empty | (not languages))
         evidence = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * len(languages), pa.int32()), pa.array(logs.ravel(), pa.float64()))
-        return pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "declared", "host")), evidence, best], ["doc_id", "declared", "host", "evidence", "best"])
+        return pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "declared", "host")), evidence, best, pa.array(found, pa.int64())], ["doc_id", "declared", "host", "evidence", "best", "grams"])
 
-    return docs.mapInArrow(map_slices(judge, "text"), "doc_id bigint, declared string, host string, evidence array<double>, best int")
+    return docs.mapInArrow(map_slices(judge, "text"), "doc_id bigint, declared string, host string, evidence array<double>, best int, grams bigint")
 
 
 def identify_language(
     docs: DataFrame, model: LanguageModel | None = None, id_col: str = "doc_id", text_col: str = "text", declared_col: str = "lang", host_col: str = "source"
 ) -> DataFrame:
-    """``language`` and its posterior ``confidence`` for each row of ``docs``.
+    """``language``, its posterior ``confidence`` and whether the text is ``typical`` of it, for each row of ``docs``.
+
+    The confidence only weighs the known languages against each other. Text in
+    an unknown language, or in none, isn't typical: its n-grams are far less
+    likely than those of sampled texts in the language found.
 
     The prior of a host is its share of each language among all its texts,
     smoothed towards that of its address suffix (what follows the last dot),
@@ -87,7 +123,7 @@ def identify_language(
     counted over all rows.
 
     ``language`` is null where a text has no three bytes to judge and where the
-    model knows no language; ``confidence`` is then 0. Null hosts share one
+    model knows no language; ``confidence`` is then 0 and ``typical`` false. Null hosts share one
     prior; null or unknown declarations count as a value of their own. Other
     columns are ignored.
     """
@@ -97,7 +133,7 @@ def identify_language(
     )
     model = model or fit_languages(rows)
     if not (count := len(model.languages)):
-        return rows.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"))
+        return rows.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("typical"))
     judged = staged(text_evidence(rows, model))
 
     # Hosts: counts by language, then smoothed shares from the top down.
@@ -127,8 +163,11 @@ def identify_language(
     names = F.array(*map(F.lit, model.languages))
     certain = 1 / F.aggregate("odds", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("most")))
     known = F.col("best").isNotNull()
+    chosen, grams = F.array_position("odds", F.col("most")).cast("int") - 1, F.greatest("grams", F.lit(1))
+    below = F.array(*map(F.lit, model.usual.tolist()))[chosen] - F.col("evidence")[chosen] / (TEMPER * grams)
     return fused.select(
         "doc_id",
         F.when(known, names[F.array_position("odds", F.col("most")).cast("int") - 1]).alias("language"),
         F.when(known, certain).otherwise(0.0).alias("confidence"),
+        F.when(known, below <= model.allowed * F.sqrt(1 / grams + 1 / MOST_GRAMS)).otherwise(False).alias("typical"),
     )
