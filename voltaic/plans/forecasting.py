@@ -15,7 +15,6 @@ import uuid
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +29,7 @@ from voltaic.plans.layers import Layers
 from voltaic.schemas import LEAK_FREE_FEATURES, MODEL_FEATURES
 from voltaic.session import lake_dir
 from voltaic.sources.landed import read_landed
-from voltaic.sources.tables import overwrite_table, path_exists
+from voltaic.sources.tables import overwrite_table, path_exists, union_sources
 
 RESIDUAL_BINS = 50
 
@@ -52,11 +51,8 @@ def search_key(features: list[str]) -> str:
 
     Saved models and results are reused only by a job with the same settings.
     """
-    parts = [
-        features, trees.GRID_TREES, trees.GRID_DEPTH, trees.GRID_RATE, trees.GRID_EXTRA,
-        trees.ROW_SAMPLE, trees.COLUMN_SAMPLE, trees.LEAFCAPPED_MIN_ROWS, trees.SEED,
-    ]
-    return hashlib.sha1(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:10]
+    parts = [features, [[str(c.shape()) for c in trees.grid(f)] for f in trees.FAMILIES], trees.SEED]
+    return hashlib.sha1(json.dumps(parts).encode()).hexdigest()[:10]
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -65,11 +61,6 @@ def fingerprint(rows: DataFrame) -> str:
     return hashlib.sha1(str(tuple(rows.agg(F.count(F.lit(1)), total).first())).encode()).hexdigest()[:10]
 
 
-def ml_parallelism(spark: SparkSession) -> int:
-    conf = spark.conf.get("spark.voltaic.ml.parallelism", None)
-    return int(conf) if conf else max(1, spark.sparkContext.defaultParallelism)
-
-
 class ForecastStore:
     """Split, models and results of one forecasting run over one folder of landed tables."""
 
@@ -104,59 +95,33 @@ class ForecastStore:
         return self.split().where(F.col("split") == which)
 
     # -- single fits ------------------------------------------------------
-    def single_model(self, family: str) -> PipelineModel:
+    def single_model(self, family: str) -> trees.Forest:
         path = f"{self.root}/single/{family}"
-        if path_exists(self.spark, f"{path}/metadata"):
-            return PipelineModel.load(path)
-        train = trees.training_frame(self.split(), self.features)
-        model = trees.fit(train, self.features, trees.first_candidate(family))
-        model.write().overwrite().save(path)
-        train.unpersist()
-        return model
+        if not path_exists(self.spark, f"{path}/about/_SUCCESS"):
+            trees.fit(self.rows("train"), self.features, [trees.first_candidate(family)], path)
+        return trees.load_forest(self.spark, path)
 
     # -- grid search ------------------------------------------------------
-    def grid_path(self) -> str:
-        return f"{self.root}/grid"
-
-    def best_path(self, family: str) -> str:
-        return f"{self.root}/best/{family}"
+    def best_model(self, family: str) -> trees.Forest:
+        """The family's best candidate, fitted on all training rows."""
+        self.grid()
+        return trees.load_forest(self.spark, f"{self.root}/best/{family}")
 
     def grid(self) -> DataFrame:
-        """The 32 candidate rows; searches only the families not finished before."""
-        done = path_exists(self.spark, f"{self.grid_path()}/_SUCCESS")
-        if done:
-            return self.spark.read.parquet(self.grid_path())
+        """The 32 candidate rows; each family's best is refit and saved, and a finished search isn't repeated."""
+        path = f"{self.root}/grid"
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            return self.spark.read.parquet(path)
         rows, history = [], []
-        todo = []
         for family in trees.FAMILIES:
-            fam_path = f"{self.root}/grid_parts/{family}"
-            if path_exists(self.spark, f"{fam_path}/_SUCCESS") and path_exists(
-                self.spark, f"{self.best_path(family)}/metadata"
-            ):
-                rows.extend(r.asDict() for r in self.spark.read.parquet(fam_path).collect())
-            else:
-                todo.append(family)
-        train = trees.training_frame(self.split(), self.features) if todo else None
-        found = trees.grid_search_families(
-            train, self.features, {f: trees.grid(f) for f in todo}, ml_parallelism(self.spark),
-            f"{self.root}/cv_models",
-        ) if todo else {}
-        for family in todo:
-            scores, best, seconds = found[family]
-            best_i = min(range(len(scores)), key=lambda i: (scores[i][1], i))
-            fam_rows = [
-                dict(c.as_row(), cv_mae=m, is_best=(i == best_i)) for i, (c, m) in enumerate(scores)
-            ]
-            best.write().overwrite().save(self.best_path(family))
-            self.spark.createDataFrame(fam_rows, GRID_SCHEMA).write.mode("overwrite").parquet(
-                f"{self.root}/grid_parts/{family}"
-            )
-            rows.extend(fam_rows)
-            history.append((family, scores[best_i][0], scores[best_i][1], seconds))
-        if train is not None:
-            train.unpersist()
+            start = time.time()
+            scores = trees.search(self.rows("train"), self.features, trees.grid(family))
+            best = min(scores, key=scores.get)
+            trees.fit(self.rows("train"), self.features, [best], f"{self.root}/best/{family}")
+            rows += [dict(c.as_row(), cv_mae=mae, is_best=c == best) for c, mae in scores.items()]
+            history.append((family, best, scores[best], time.time() - start))
         self._append_history(history)
-        return overwrite_table(self.spark.createDataFrame(rows, GRID_SCHEMA), self.grid_path())
+        return overwrite_table(self.spark.createDataFrame(rows, GRID_SCHEMA), path)
 
     def _append_history(self, entries) -> None:
         if not entries:
@@ -176,54 +141,50 @@ class ForecastStore:
         )
 
     # -- comparison and winner -------------------------------------------
+    def tuned_forecasts(self) -> DataFrame:
+        """Label and forecast of every row by the mean baseline and by each family's best model."""
+        split = self.split()
+        parts = [with_baseline(split).withColumn("model", F.lit("baseline"))]
+        parts += [
+            self.best_model(family).transform(split).withColumn("model", F.lit(trees.MODEL_NAMES[family]))
+            for family in trees.FAMILIES
+        ]
+        return union_sources([p.select("model", "split", "label", "prediction") for p in parts])
+
+    def tuned_metrics(self) -> DataFrame:
+        """Unrounded metrics by model and split, written once."""
+        path = f"{self.root}/tuned_metrics"
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            return self.spark.read.parquet(path)
+        return overwrite_table(regression_metrics(self.tuned_forecasts(), ["model", "split"]), path)
+
+    def winning_family(self) -> str:
+        """The family with the lower mean absolute error on test rows; a tie goes to the depthwise one."""
+        test = {r["model"]: r["mae"] for r in self.tuned_metrics().where("split = 'test'").collect()}
+        return min(trees.FAMILIES, key=lambda f: test.get(trees.MODEL_NAMES[f], float("inf")))
+
     def leaderboard(self) -> DataFrame:
         path = f"{self.root}/leaderboard"
-        if path_exists(self.spark, f"{path}/_SUCCESS") and path_exists(self.spark, f"{self.root}/winner/metadata"):
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
             return self.spark.read.parquet(path)
-        self.grid()
-        split = self.split()
-        parts = [with_baseline(split).select("split", "label", "prediction", F.lit("baseline").alias("model"))]
-        for family in trees.FAMILIES:
-            model = PipelineModel.load(self.best_path(family))
-            parts.append(
-                model.transform(split).select(
-                    "split", "label", "prediction", F.lit(trees.MODEL_NAMES[family]).alias("model")
-                )
-            )
-        preds = parts[0]
-        for p in parts[1:]:
-            preds = preds.unionByName(p)
-        m = regression_metrics(preds, ["model", "split"]).cache()
-        test = {r["model"]: r["mae"] for r in m.where(F.col("split") == "test").collect()}
-        dep, leaf = trees.MODEL_NAMES["depthwise"], trees.MODEL_NAMES["leafcapped"]
-        winner = leaf if test.get(leaf) is not None and test[leaf] < test.get(dep, float("inf")) else dep
-        family = "leafcapped" if winner == leaf else "depthwise"
-        PipelineModel.load(self.best_path(family)).write().overwrite().save(f"{self.root}/winner")
-        meta = [(winner, json.dumps(self.features))]
-        self.spark.createDataFrame(meta, "model_name string, features string").write.mode("overwrite").parquet(
-            f"{self.root}/winner_meta"
-        )
+        winner = trees.MODEL_NAMES[self.winning_family()]
         rounded = [F.bround(c, 2).alias(c) for c in ["mae", "rmse", "r2"]]
-        board = m.select("model", "split", "n", *rounded, (F.col("model") == F.lit(winner)).alias("is_winner"))
-        out = overwrite_table(board, path)
-        m.unpersist()
-        run_id = uuid.uuid4().hex[:12]
+        board = self.tuned_metrics().select("model", "split", "n", *rounded, (F.col("model") == F.lit(winner)).alias("is_winner"))
         (
-            out.withColumns({"run": F.lit(self.run), "run_id": F.lit(run_id), "recorded_at": F.current_timestamp()})
+            board.withColumns({"run": F.lit(self.run), "run_id": F.lit(uuid.uuid4().hex[:12]), "recorded_at": F.current_timestamp()})
             .write.mode("append")
             .partitionBy("run_id")
             .parquet(f"{self.base}/run_metrics")
         )
-        return out
+        return overwrite_table(board, path)
 
-    def winner(self) -> tuple[PipelineModel, str, str]:
-        self.leaderboard()
-        path = f"{self.root}/winner"
-        meta = self.spark.read.parquet(f"{self.root}/winner_meta").first()
-        return PipelineModel.load(path), meta["model_name"], path
+    def winner(self) -> tuple[trees.Forest, str]:
+        """The saved winning model, which holds its feature order, and its name."""
+        family = self.winning_family()
+        return self.best_model(family), trees.MODEL_NAMES[family]
 
 
-def _predict_test(store: ForecastStore, model: PipelineModel) -> DataFrame:
+def _predict_test(store: ForecastStore, model: trees.Forest) -> DataFrame:
     return model.transform(store.rows("test")).select(
         "timestamp", "region", F.col("label").alias("actual"), "prediction"
     )
@@ -279,8 +240,7 @@ def train_leak_free_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feature TreeSHAP contributions of the winner's test forecasts."""
     store = ForecastStore(spark, data_dir)
-    model, _, path = store.winner()
-    return explain.shap_values(model, path, store.rows("test"), store.features)
+    return explain.shap_values(store.winner()[0], store.rows("test"))
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +251,7 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winner residuals on test rows; 50-bin histograms of predictions and actuals are written beside."""
     store = ForecastStore(spark, data_dir)
-    model, _, _ = store.winner()
+    model, _ = store.winner()
     pred = _predict_test(store, model).select(
         "timestamp", "region", "actual", F.col("prediction").alias("predicted"),
         (F.col("actual") - F.col("prediction")).alias("residual"),
@@ -312,7 +272,7 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score valid landed requests with the saved winner; invalid ones go to a quarantine table."""
     store = ForecastStore(spark, data_dir)
-    model, name, _ = store.winner()
+    model, name = store.winner()
     requests = read_landed(spark, data_dir, "forecast_requests")
     checked = scoring.validate_requests(requests)
     overwrite_table(checked.where(~F.col("valid")), f"{store.root}/request_rejects")
