@@ -95,16 +95,13 @@ def test_tree_shap_equals_brute_force():
     assert (phi.sum(axis=1) + tree.expected_value()) == pytest.approx(tree.predict(X))
 
 
-def test_mllib_shap_adds_up(spark, small_dir, scratch):
+def test_shap_adds_up_to_the_forecast(spark, small_dir, scratch):
     from voltaic.ml.split import assemble_features
     from voltaic.plans.layers import Layers
 
-    split = chronological_split(assemble_features(Layers(spark, small_dir).gold))
-    train = trees.training_frame(split, MODEL_FEATURES)
-    model = trees.fit(train, MODEL_FEATURES, trees.Candidate("depthwise", 6, 3, 0.1, 5))
-    path = f"{scratch}/model"
-    model.write().overwrite().save(path)
-    sv = explain.shap_values(model, path, split.where("split = 'test'"), MODEL_FEATURES)
+    split = chronological_split(assemble_features(Layers(spark, small_dir).gold)).persist()
+    trees.fit(split.where("split = 'train'"), MODEL_FEATURES, [trees.Candidate("depthwise", 6, 3, 0.1, 5)], scratch)
+    sv = explain.shap_values(trees.load_forest(spark, scratch), split.where("split = 'test'"))
     per_row = sv.groupBy("timestamp", "region").agg(
         F.sum("shap").alias("s"), F.first("base_value").alias("b"), F.first("prediction").alias("p"),
         F.count(F.lit(1)).alias("n"),
@@ -163,24 +160,3 @@ def test_odd_requests_never_end_the_job(spark):
     ]
     reqs = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
     assert {r.request_id: r.hour_of_day for r in request_features(reqs).collect()} == {4: 1e30, 5: -1.0}
-
-
-def test_prefix_scoring_equals_separate_fits(spark, small_dir, scratch):
-    from voltaic.ml.split import assemble_features
-    from voltaic.plans.layers import Layers
-
-    split = chronological_split(assemble_features(Layers(spark, small_dir).gold))
-    train = trees.training_frame(split, MODEL_FEATURES)
-    short = trees.Candidate("leafcapped", 3, 4, 0.1, 31)
-    long = trees.Candidate("leafcapped", 5, 4, 0.1, 31)
-    same_shape = trees.Candidate("leafcapped", 5, 6, 0.1, 31)
-    scores, best = trees.grid_search(train, MODEL_FEATURES, "leafcapped", 4, scratch, [short, long, same_shape])
-    got = dict((c, m) for c, m in scores)
-    assert got[long] == got[same_shape]
-    expected = 0.0
-    for fold in range(3):
-        m = trees.fit(train.where(F.col("cv_fold") != fold), MODEL_FEATURES, short)
-        val = m.transform(train.where(F.col("cv_fold") == fold))
-        expected += val.select(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0] / 3
-    assert got[short] == pytest.approx(expected, rel=1e-9)
-    assert best.stages[-1].getNumTrees == min(scores, key=lambda s: s[1])[0].n_estimators

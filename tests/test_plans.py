@@ -42,19 +42,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 
 
 def test_model_beats_baseline_and_reloads(spark, small_dir, scratch):
-    from pyspark.ml import PipelineModel
-
-    split = chronological_split(assemble_features(Layers(spark, small_dir).gold))
-    train = trees.training_frame(split, MODEL_FEATURES)
-    model = trees.fit(train, MODEL_FEATURES, trees.Candidate("depthwise", 20, 4, 0.1, 5))
+    split = chronological_split(assemble_features(Layers(spark, small_dir).gold)).persist()
+    trees.fit(split.where("split = 'train'"), MODEL_FEATURES, [trees.Candidate("depthwise", 20, 4, 0.1, 5)], scratch)
     test = split.where("split = 'test'")
-    pred = model.transform(test)
-    mae = pred.select(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+    first, again = (trees.load_forest(spark, scratch).transform(test) for _ in range(2))
+    mae = first.select(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
     base = with_baseline(split).where("split = 'test'").select(F.avg(F.abs(F.col("label") - F.col("prediction"))))
     assert mae < base.first()[0]
-    model.write().overwrite().save(f"{scratch}/m")
-    again = PipelineModel.load(f"{scratch}/m").transform(test)
-    assert sorted(r.prediction for r in pred.collect()) == sorted(r.prediction for r in again.collect())
+    assert sorted(r.prediction for r in first.collect()) == sorted(r.prediction for r in again.collect())
 
 
 def test_fuel_mix_shuffles_generation_once(spark, data_dir):
@@ -68,11 +63,13 @@ def test_demand_statistics_read_only_demand(spark, data_dir):
     assert "generation_readings" not in plan and "weather_readings" not in plan
 
 
-def test_same_rows_in_another_order_train_the_same_model(spark, small_dir):
+def test_same_rows_in_another_order_train_the_same_model(spark, small_dir, scratch):
     split = chronological_split(assemble_features(Layers(spark, small_dir).gold)).persist()
     shuffled = split.repartition(7, "region").sortWithinPartitions(F.desc("timestamp"))
-    candidate = trees.Candidate("depthwise", 5, 3, 0.1, 5)
-    models = [trees.fit(trees.training_frame(s, MODEL_FEATURES), MODEL_FEATURES, candidate) for s in (split, shuffled)]
+    models = []
+    for name, rows in (("first", split), ("second", shuffled)):
+        trees.fit(rows.where("split = 'train'"), MODEL_FEATURES, [trees.Candidate("depthwise", 5, 3, 0.1, 5)], f"{scratch}/{name}")
+        models.append(trees.load_forest(spark, f"{scratch}/{name}"))
     first, second = ([r.prediction for r in m.transform(split).orderBy("row_index").collect()] for m in models)
     assert first == pytest.approx(second, rel=1e-12)
     changed = split.withColumn("label", F.when(F.col("row_index") == 3, 1.0).otherwise(F.col("label")))

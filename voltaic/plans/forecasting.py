@@ -21,12 +21,12 @@ from pyspark.sql import types as T
 
 from voltaic.ml import explain, scoring, trees
 from voltaic.ml.metrics import mean_baseline as baseline_metrics
-from voltaic.ml.metrics import regression_metrics, untrained_metrics, with_baseline
+from voltaic.ml.metrics import regression_metrics, untrained_metrics, with_baseline, with_gain
 from voltaic.ml.split import assemble_features as assemble
 from voltaic.ml.split import chronological_split as split_rows
 from voltaic.operators.stats import histogram
 from voltaic.plans.layers import Layers
-from voltaic.schemas import LEAK_FREE_FEATURES, MODEL_FEATURES
+from voltaic.schemas import LABEL, LEAK_FREE_FEATURES, MODEL_FEATURES
 from voltaic.session import lake_dir
 from voltaic.sources.landed import read_landed
 from voltaic.sources.tables import overwrite_table, path_exists, union_sources
@@ -197,17 +197,24 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row index, train/test split (80/20 by time) and contiguous CV folds of the gold rows."""
-    return ForecastStore(spark, data_dir).split().select("timestamp", "region", "row_index", "split", "cv_fold")
+    keys = Layers(spark, data_dir).gold.select("timestamp", "region")
+    return split_rows(keys).select("timestamp", "region", "row_index", "split", "cv_fold")
+
+
+def split_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split with demand and the demand of a day before alone, which needs no generation or weather."""
+    rows = Layers(spark, data_dir).gold_columns("timestamp", "region", "demand_lag_24h", LABEL)
+    return split_rows(rows.withColumnRenamed(LABEL, "label"))
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of predicting the training mean demand for every hour."""
-    return baseline_metrics(ForecastStore(spark, data_dir).split())
+    return baseline_metrics(split_demand(spark, data_dir))
 
 
 def regression_metrics_untrained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics and gain over the baseline of the training-mean and day-ago forecasts."""
-    return untrained_metrics(ForecastStore(spark, data_dir).split())
+    return untrained_metrics(split_demand(spark, data_dir))
 
 
 def train_gbt_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +239,21 @@ def train_demand_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return ForecastStore(spark, data_dir).leaderboard()
 
 
+def tuned_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded metrics of each family's best model by split, its search score and its gain over the mean baseline."""
+    store = ForecastStore(spark, data_dir)
+    found = store.grid().where("is_best").select("family", "cv_mae")
+    name = F.create_map(*[F.lit(x) for pair in trees.MODEL_NAMES.items() for x in pair])
+    metrics = store.tuned_metrics()
+    baseline = metrics.where("model = 'baseline'").select("split", F.col("mae").alias("baseline_mae"))
+    return (
+        with_gain(metrics)
+        .join(found.select(name[F.col("family")].alias("model"), "cv_mae"), "model")
+        .join(baseline, "split")
+        .select("model", "split", "n", "mae", "rmse", "r2", "cv_mae", "baseline_mae", "gain_pct")
+    )
+
+
 def train_leak_free_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasting job on the 25 features that do not restate the label."""
     return ForecastStore(spark, data_dir, "leak_free", LEAK_FREE_FEATURES).leaderboard()
