@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.html_text import extract_text
 from voltaic.llm.labelled import fold
 from voltaic.llm.language import identify_language
 from voltaic.llm.line_rules import judge_lines
@@ -131,3 +132,9 @@ def total_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents closest to every fiftieth one."""
     return related_documents(read_table(spark, data_dir, "documents"), F.col("doc_id") % 50 == 0)
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
