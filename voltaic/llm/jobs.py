@@ -20,6 +20,7 @@ from voltaic.llm.tables import read_table
 from voltaic.llm.token_rollup import TokenRollup
 from voltaic.llm.toxicity import fit_toxicity, score_toxicity
 from voltaic.llm.url_filter import BLOCKED_HOST_WORDS, address_rule, host_and_path, host_word_rule, judge_urls
+from voltaic.llm.whitening import whiten
 from voltaic.session import lake_dir
 
 #: Address rules that go before the host-word patterns.
@@ -138,3 +139,8 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = extract_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the sixteen leading principal components."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
