@@ -14,6 +14,7 @@ from voltaic.llm.line_rules import judge_lines
 from voltaic.llm.near_duplicates import near_duplicate_classes
 from voltaic.llm.packing import pack_documents
 from voltaic.llm.quality import fit_quality, score_quality
+from voltaic.llm.ranked_search import rank_documents
 from voltaic.llm.search import related_documents
 from voltaic.llm.sentencepiece_bpe import encode_and_decode
 from voltaic.llm.tables import read_table
@@ -144,3 +145,8 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's whitened coordinates on the sixteen leading principal components."""
     return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def rank_documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents closest to every benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
