@@ -22,6 +22,7 @@ from voltaic.llm.line_rules import judge_lines, without_lines
 from voltaic.llm.near_duplicates import near_duplicate_classes
 from voltaic.llm.packing import fit_lengths, pack_documents
 from voltaic.llm.quality import fit_quality, score_quality
+from voltaic.llm import search
 from voltaic.llm.search import MARKS, related_documents
 from voltaic.llm.sentencepiece_bpe import PieceModel, encode_and_decode
 from voltaic.llm.token_rollup import TokenRollup
@@ -190,10 +191,14 @@ def test_pieces_equal_the_library():
         assert model.decode(got) == library.decode(got.tolist())
 
 
-def test_search_equals_scoring_every_document(spark):
+@pytest.mark.parametrize("block", [1_000_000, 40])
+def test_search_equals_scoring_every_document(spark, monkeypatch, block):
+    """Rows with the same id count once, and queries may go out in several blocks."""
+    monkeypatch.setattr(search, "BLOCK_TERMS", block)
     docs = [(i, prose(i % 37, 30) + " " + prose(i + 500, 20)) for i in range(300)]
     got = collections.defaultdict(list)
-    for r in related_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 50 == 0, k=5).orderBy("rank").collect():
+    rows = docs + docs[:60] + docs[37:39] * 5
+    for r in related_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), F.col("doc_id") % 50 == 0, k=5).orderBy("rank").collect():
         got[r.query_id].append(round(r.score, 6))
     counts = [collections.Counter(w.strip(MARKS) for w in t.lower().split()) for _, t in docs]
     texts, mean = collections.Counter(w for c in counts for w in c), sum(sum(c.values()) for c in counts) / len(docs)

@@ -14,8 +14,8 @@ from voltaic.llm.texts import hash_strings, map_slices, split_words, word_codes
 
 K1, B = 1.2, 0.75
 SHARD_ROWS = 20_000
-#: Queries that are sent to the executors at a time, each with all its terms.
-QUERY_BLOCK = 10_000
+#: Terms of queries that are sent to the executors at a time, on average; each query goes with all its terms.
+BLOCK_TERMS = 1_000_000
 MARKS = ".,;:!?\"'()[]{}"
 
 
@@ -68,20 +68,23 @@ def related_documents(docs: DataFrame, is_query: Column, k: int = 10, id_col: st
     A query is made of all distinct terms of its whole text; every document is
     searched. Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``.
     Ties go to the smaller id. Rows without an id or text are neither queries
-    nor found; of repeated ids any row may be found. Other columns are ignored.
+    nor found; rows with the same id count as one document, with the text of one
+    of them. Other columns are ignored.
     """
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), is_query.alias("is_query"))
     index = staged(rows.select("doc_id", "text").mapInArrow(map_slices(_terms, "text"), "doc_id bigint, length bigint, terms array<bigint>, counts array<int>"))
+    index = _one_row_per_id(index)
     total = index.agg(F.count("*").alias("rows"), F.avg("length").alias("length")).first()
     frequency = index.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
     idf = F.log(1 + (total["rows"] - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
 
-    asked = index.join(rows.where("is_query").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    asked = index.join(rows.where("is_query").select("doc_id").distinct(), "doc_id", "left_semi")
     queries = staged(asked.select("doc_id", F.explode("terms").alias("term")).join(frequency, "term").select("doc_id", "term", idf.alias("idf")))
 
-    blocks = -(-queries.select("doc_id").distinct().count() // QUERY_BLOCK)
-    found = [_search(index, queries.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == b), k, total["length"]) for b in range(blocks)]
+    blocks = -(-queries.count() // BLOCK_TERMS)
+    parts = [queries.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == b) for b in range(blocks)]
+    found = [_search(index, part, k, total["length"]) for part in parts if part.take(1)]
     if not found:
         return index.select(F.col("doc_id").alias("query_id"), F.lit(0).alias("rank"), "doc_id", F.lit(0.0).alias("score")).limit(0)
     merged = found[0]
@@ -91,6 +94,16 @@ def related_documents(docs: DataFrame, is_query: Column, k: int = 10, id_col: st
     return merged.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
+def _one_row_per_id(index: DataFrame) -> DataFrame:
+    """Only rows with a repeated id, if there are any, are brought together."""
+    repeated = staged(index.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.take(1):
+        return index
+    kept = F.min(F.struct("length", "terms", "counts")).alias("kept")
+    once = index.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(kept).select("doc_id", "kept.*")
+    return staged(index.join(repeated, "doc_id", "left_anti").union(once))
+
+
 def _search(index: DataFrame, queries: DataFrame, k: int, mean_length: float) -> DataFrame:
     """Documents that hold all of the best ``k`` for one block of queries.
 
@@ -98,10 +111,11 @@ def _search(index: DataFrame, queries: DataFrame, k: int, mean_length: float) ->
     scores is one that the result can't fall below, so little besides the
     result is left to merge.
     """
-    asked = queries.toPandas().sort_values(["doc_id", "term"])
-    vocabulary, first, number = np.unique(asked["term"].to_numpy(), return_index=True, return_inverse=True)
-    ids, starts = np.unique(asked["doc_id"].to_numpy(), return_index=True)
-    shared = index.sparkSession.sparkContext.broadcast((vocabulary, asked["idf"].to_numpy()[first], ids, number, np.append(starts, len(number))))
+    asked = queries.sort("doc_id", "term").toArrow()
+    query, term, idf = (asked[c].to_numpy() for c in ("doc_id", "term", "idf"))
+    vocabulary, first, number = np.unique(term, return_index=True, return_inverse=True)
+    ids, starts = np.unique(query, return_index=True)
+    shared = index.sparkSession.sparkContext.broadcast((vocabulary, idf[first], ids, number.astype(np.int32), np.append(starts, len(number))))
 
     def answers(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         vocabulary, idf, ids, number, starts = shared.value
