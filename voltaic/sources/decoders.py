@@ -1,10 +1,10 @@
 """Decoders of landed API responses and XML documents into hourly rows.
 
-Every decoder runs on the executors with built-in expressions
-(``from_json``, ``from_xml``, ``inline``, ``try_to_timestamp``): a landed
-table of payload strings is decoded where it lies, without a round trip
-through the driver. Bad records drop out one by one; a bad body yields no
-rows and is listed by ``payload_rejects``.
+Every decoder runs on the executors with built-in expressions (variants,
+``from_xml``, ``inline``, ``try_to_timestamp``): a landed table of payload
+strings is decoded where it lies, without a round trip through the driver.
+Bad records drop out one by one; a bad body yields no rows and is listed by
+``payload_rejects``, which tests bodies with the same functions.
 """
 
 from __future__ import annotations
@@ -18,29 +18,6 @@ from voltaic.schemas import WEATHER_MEASURES
 # Plain decimal text such as "40185", "-3.5" or "1.2e3"; anything else is unparsable.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
-EIA_RECORD = T.StructType(
-    [
-        T.StructField("period", T.StringType()),
-        T.StructField("fueltype", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-EIA_BODY = T.StructType(
-    [T.StructField("response", T.StructType([T.StructField("data", T.ArrayType(T.StringType()))]))]
-)
-
-WEATHER_BODY = T.StructType(
-    [
-        T.StructField(
-            "hourly",
-            T.StructType(
-                [T.StructField("time", T.ArrayType(T.StringType()))]
-                + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in WEATHER_MEASURES]
-            ),
-        )
-    ]
-)
-
 XML_POINT = T.StructType([T.StructField("position", T.StringType()), T.StructField("quantity", T.StringType())])
 XML_PERIOD = T.StructType(
     [
@@ -73,20 +50,32 @@ def decimal_value(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
 
 
+def with_json(payloads: DataFrame) -> DataFrame:
+    """Add ``_json``: the body as a variant if it is one JSON value; null for anything else, text after it included."""
+    # The parser stops at the end of the first value. Inside this frame, text after the body either
+    # breaks the frame, adds an element, or closes it before its last field.
+    framed = F.try_parse_json(F.concat(F.lit('{"body":['), F.col("body"), F.lit('],"end":0}')))
+    # A generator's output is computed once, however often later columns and filters refer to it.
+    parsed = payloads.select("*", F.explode(F.array(framed)).alias("_framed"))
+    alone = F.try_variant_get("_framed", "$.body[1]", "variant").isNull() & F.try_variant_get("_framed", "$.end", "int").isNotNull()
+    return parsed.withColumn("_json", F.when(alone, F.try_variant_get("_framed", "$.body[0]", "variant"))).drop("_framed")
+
+
+def json_array(value: Column, path: str) -> Column:
+    """The elements of the array at ``path`` of a variant; null if there is no array."""
+    return F.try_variant_get(value, path, "array<variant>")
+
+
 def eia_records(payloads: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per element of ``response.data``, with its position in the body (from 0).
 
-    Elements are parsed one by one, so one that isn't an object only loses itself.
+    An element that isn't an object has no fields and only loses itself.
     """
     extra = list(extra or [])
-    parsed = payloads.select(
-        "response_id", "region", "fetched_at", *extra,
-        F.from_json("body", EIA_BODY)["response"]["data"].alias("_data"),
-    )
-    elements = parsed.select(
-        "response_id", "region", "fetched_at", *extra, F.posexplode("_data").alias("element", "_text")
-    )
-    return elements.withColumn("_r", F.from_json("_text", EIA_RECORD)).drop("_text")
+    data = json_array(F.col("_json"), "$.response.data")
+    elements = with_json(payloads).select("response_id", "region", "fetched_at", *extra, F.posexplode(data).alias("element", "_e"))
+    fields = {f: F.try_variant_get("_e", f"$.{f}", "string").alias(f) for f in ("period", "fueltype", "value")}
+    return elements.withColumn("_r", F.struct(*fields.values())).drop("_e")
 
 
 def decode_demand(payloads: DataFrame) -> DataFrame:
@@ -114,6 +103,12 @@ def decode_generation(payloads: DataFrame) -> DataFrame:
     return out.dropna(subset=["timestamp", "fuel_type", "generation_mwh"])
 
 
+def with_hourly(payloads: DataFrame) -> DataFrame:
+    """Add ``_json`` and ``_h``, the arrays of a weather body by name, each null if it is absent."""
+    arrays = F.struct(*[json_array(F.col("_json"), f"$.hourly.{c}").alias(c) for c in ["time", *WEATHER_MEASURES]])
+    return with_json(payloads).select("*", F.explode(F.array(arrays)).alias("_h"))
+
+
 def weather_arrays_ok(hourly: Column) -> Column:
     """True when ``time`` and all 8 measure arrays are present and equally long."""
     n = F.size(hourly["time"])
@@ -124,22 +119,20 @@ def weather_arrays_ok(hourly: Column) -> Column:
 
 
 def decode_weather(payloads: DataFrame) -> DataFrame:
-    """Zip the parallel hourly arrays into rows; JSON nulls stay null.
+    """Zip the parallel hourly arrays into rows; JSON nulls and values that aren't numbers stay null.
 
     A response whose arrays differ in length is rejected whole, since zipping
     would pad the short ones.
     """
-    parsed = payloads.select(
-        "response_id", "region", "endpoint", "fetched_at",
-        F.from_json("body", WEATHER_BODY)["hourly"].alias("_h"),
-    ).where(weather_arrays_ok(F.col("_h")))
+    keys = ["response_id", "region", "endpoint", "fetched_at"]
+    parsed = with_hourly(payloads).where(weather_arrays_ok(F.col("_h")))
     zipped = F.arrays_zip(*[F.col("_h")[c].alias(c) for c in ["time"] + WEATHER_MEASURES])
-    rows = parsed.select("response_id", "region", "endpoint", "fetched_at", F.inline(zipped))
+    rows = parsed.select(*keys, F.inline(zipped))
     return rows.select(
         "response_id", "endpoint", "fetched_at",
-        utc_minute(F.col("time")).alias("timestamp"),
+        utc_minute(F.try_variant_get("time", "$", "string")).alias("timestamp"),
         "region",
-        *WEATHER_MEASURES,
+        *[F.try_variant_get(m, "$", "double").alias(m) for m in WEATHER_MEASURES],
     ).where(F.col("timestamp").isNotNull())
 
 
@@ -174,9 +167,18 @@ def parse_xml_body(documents: DataFrame) -> DataFrame:
     return documents.withColumn("_x", F.from_xml("body", XML_BODY, XML_OPTIONS))
 
 
+def ends_with_root(body: Column) -> Column:
+    """True when nothing but comments, instructions and white space follows the end of the root element."""
+    root = F.regexp_extract(body, r"<([^\s<>/!?]+)", 1)
+    closing = F.concat(F.lit("</"), root, F.lit(">"))
+    end = F.rtrim(F.regexp_replace(F.regexp_replace(body, r"\s+>", ">"), r"\s", " "))
+    bare = F.rtrim(F.regexp_replace(end, r"<!--.*?-->|<\?.*?\?>", ""))
+    return end.endswith(closing) | bare.endswith(closing) | bare.rlike(r"^\s*<[^<>]*/>$")
+
+
 def xml_is_bad(x: Column, body: Column) -> Column:
     """Empty, blank or not well-formed XML."""
-    return body.isNull() | (F.trim(body) == "") | x.isNull() | x["_corrupt_record"].isNotNull()
+    return body.isNull() | (F.trim(body) == "") | x.isNull() | x["_corrupt_record"].isNotNull() | ~ends_with_root(body)
 
 
 def decode_load_xml(documents: DataFrame) -> DataFrame:

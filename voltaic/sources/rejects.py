@@ -10,14 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.schemas import WEATHER_MEASURES
-from voltaic.sources.decoders import parse_xml_body, xml_is_bad
+from voltaic.sources.decoders import json_array, parse_xml_body, with_hourly, with_json, xml_is_bad
 from voltaic.sources.tables import union_sources
 
 
-def _valid_json(body: Column) -> Column:
-    return F.get_json_object(body, "$").isNotNull()
-
-
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     out = None
     for cond, reason in checks:
@@ -28,16 +24,16 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 def eia_rejects(payloads: DataFrame, table: str) -> DataFrame:
     """Responses with a non-200 status, a null or invalid body, or no array at response.data."""
     body = F.col("body")
-    is_array = F.json_array_length(F.get_json_object(body, "$.response.data")).isNotNull()
+    value = F.col("_json")
     reason = _first_reason(
         [
             (F.col("http_status") != 200, "http status is not 200"),
             (body.isNull(), "body is null"),
-            (~_valid_json(body), "body is not valid JSON"),
-            (~is_array, "response.data is not an array"),
+            (value.isNull(), "body is not valid JSON"),
+            (json_array(value, "$.response.data").isNull(), "response.data is not an array"),
         ]
     )
-    return payloads.select(
+    return with_json(payloads).select(
         F.lit(table).alias("source_table"), F.col("response_id").alias("payload_id"),
         F.col("region").alias("area"), reason.alias("reason"),
     ).where(F.col("reason").isNotNull())
@@ -45,19 +41,18 @@ def eia_rejects(payloads: DataFrame, table: str) -> DataFrame:
 
 def weather_rejects(payloads: DataFrame, table: str = "weather_payloads") -> DataFrame:
     """Responses with a bad status or body, no hourly.time, or a measure array missing or of another length."""
-    body = F.col("body")
-    n_time = F.json_array_length(F.get_json_object(body, "$.hourly.time"))
+    body, hourly = F.col("body"), F.col("_h")
+    n_time = F.size(hourly["time"])
     checks = [
         (F.col("http_status") != 200, "http status is not 200"),
         (body.isNull(), "body is null"),
-        (~_valid_json(body), "body is not valid JSON"),
-        (n_time.isNull(), "hourly.time is absent"),
+        (F.col("_json").isNull(), "body is not valid JSON"),
+        (hourly["time"].isNull(), "hourly.time is absent"),
     ]
     for m in WEATHER_MEASURES:
-        n_m = F.json_array_length(F.get_json_object(body, f"$.hourly.{m}"))
-        checks.append((n_m.isNull(), f"hourly.{m} is absent"))
-        checks.append((n_m != n_time, f"hourly.{m} differs in length from hourly.time"))
-    return payloads.select(
+        checks.append((hourly[m].isNull(), f"hourly.{m} is absent"))
+        checks.append((F.size(hourly[m]) != n_time, f"hourly.{m} differs in length from hourly.time"))
+    return with_hourly(payloads).select(
         F.lit(table).alias("source_table"), F.col("response_id").alias("payload_id"),
         F.col("region").alias("area"), _first_reason(checks).alias("reason"),
     ).where(F.col("reason").isNotNull())
