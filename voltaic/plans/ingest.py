@@ -14,8 +14,9 @@ from voltaic.schemas import BRONZE_DEMAND, BRONZE_GENERATION, BRONZE_LOAD, BRONZ
 from voltaic.session import configure, lake_dir
 from voltaic.sources import bronze
 from voltaic.sources.landed import read_landed
+from voltaic.sources.ledger import FEEDS, LandingLedger
 from voltaic.sources.rejects import payload_rejects as find_rejects
-from voltaic.sources.tables import bronze_view, load_id, overwrite_table
+from voltaic.sources.tables import bronze_view, load_id, overwrite_table, union_sources
 
 DEFAULT_AS_OF = datetime(2024, 2, 1, 0, 0, tzinfo=timezone.utc)
 DEFAULT_DAYS_BACK = 2
@@ -87,12 +88,14 @@ class BronzeLake:
             self.landed("weather_payloads"), self.landed("load_documents"),
         )
 
-    def ingest_all(self) -> None:
-        self.ingest_demand()
-        self.ingest_generation()
-        self.ingest_weather()
-        self.ingest_load()
-        overwrite_table(self.rejects(), f"{self.root}/quarantine/payload_rejects")
+    def load_pending(self, day_by_day: bool) -> DataFrame:
+        """Read every landing that the ledger lacks into the bronze tables; returns the whole ledger."""
+        parts = []
+        for table, feed in FEEDS.items():
+            landed = self.landed(feed.readings) if feed.readings else bronze.empty_landed(self.spark, feed.schema)
+            ledger = LandingLedger(self.spark, feed, f"{self.root}/ledger/{table}", self.path(feed.bronze))
+            parts.append(ledger.load(self.landed(table), landed, day_by_day).select(F.lit(table).alias("source_table"), "*"))
+        return union_sources(parts)
 
 
 def ingest_demand_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +152,11 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each step writes a table; every write is an idempotent overwrite or a
     load-partition overwrite, so re-running or resuming yields the same tables.
+    Only landings that no earlier run has read are decoded.
     """
     lake = BronzeLake(spark, data_dir, "daily_refresh")
-    lake.ingest_all()
+    lake.load_pending(day_by_day=False)
+    overwrite_table(lake.rejects(), f"{lake.root}/quarantine/payload_rejects")
     silver = f"{lake.root}/silver"
     demand = overwrite_table(clean_demand(lake.demand()), f"{silver}/eia_demand")
     generation = overwrite_table(clean_generation(lake.generation()), f"{silver}/eia_generation")
@@ -159,6 +164,11 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_table(build_gold(demand, generation, weather), f"{lake.root}/gold/ml_features")
 
 
+def landing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every feed as one run per day would, each landing once, and list what each landing gave."""
+    return BronzeLake(spark, data_dir, "landing_ledger").load_pending(day_by_day=True)
+
+
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates of every region seen in demand data; unknown regions are kept with found = false."""
     configure(spark)

@@ -63,6 +63,18 @@ def read_appends(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path)
 
 
+def write_load(rows: DataFrame, path: str, load: str) -> None:
+    """Write the rows as partition ``load``, in place of what an unfinished attempt left there."""
+    (
+        rows.withColumn(LOAD_COL, F.lit(load))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .format("parquet")
+        .partitionBy(LOAD_COL)
+        .save(path)
+    )
+
+
 def merge_new_rows(
     batch: DataFrame,
     target: DataFrame,
@@ -93,14 +105,7 @@ def merge_new_rows(
     fresh = counted.join(known, keys, "left_anti")
     fresh = fresh.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     out = fresh.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    (
-        out.withColumn(LOAD_COL, F.lit(load))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format("parquet")
-        .partitionBy(LOAD_COL)
-        .save(path)
-    )
+    write_load(out, path, load)
     return read_appends(spark, path, schema).where(F.col(LOAD_COL) == load).drop(LOAD_COL)
 
 
