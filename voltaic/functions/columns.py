@@ -122,3 +122,8 @@ def region_one_hot(
 ) -> dict[str, Column]:
     r = col(region)
     return {f"region_{code}": F.when(r == code, 1).otherwise(0) for code in regions}
+
+
+def hours(n: int) -> Column:
+    """An interval of ``n`` hours."""
+    return F.expr(f"interval {n} hours")

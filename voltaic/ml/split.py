@@ -1,14 +1,16 @@
-"""Feature assembly and the chronological train/test split with contiguous CV folds."""
+"""Feature assembly, the chronological train/test split with contiguous CV folds, and a random split."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.operators.ranks import nth_smallest
 from voltaic.schemas import INTEGER_FEATURES, KEY, LABEL, MODEL_FEATURES
 
 TRAIN_SHARE_NUM, TRAIN_SHARE_DEN = 4, 5
 N_FOLDS = 3
+SPLIT_SEED = 42
 
 
 def assemble_features(gold: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
@@ -55,3 +57,17 @@ def chronological_split(gold: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
             "cv_fold": F.when(is_train, fold).cast("int"),
         }
     ).drop("_offset", "_n")
+
+
+def shuffled_split(rows: DataFrame, keys: list[str] = KEY, share: tuple[int, int] = (TRAIN_SHARE_NUM, TRAIN_SHARE_DEN),
+                   seed: int = SPLIT_SEED) -> DataFrame:
+    """Mark exactly floor(share · n) rows as training, drawn at random but the same for the same keys and seed.
+
+    Each row has a place by the hash of its keys, which must tell rows apart;
+    those up to the hash at the wanted rank are in. So nothing is sorted as a whole.
+    """
+    marked = rows.withColumn("_mark", F.xxhash64(F.lit(seed), *keys))
+    wanted = rows.count() * share[0] // share[1]
+    last = nth_smallest(marked, "_mark", wanted) if wanted else None
+    chosen = F.col("_mark") <= F.lit(last) if wanted else F.lit(False)
+    return marked.withColumn("split", F.when(chosen, "train").otherwise("test")).drop("_mark")

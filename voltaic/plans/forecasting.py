@@ -24,6 +24,8 @@ from voltaic.ml.metrics import mean_baseline as baseline_metrics
 from voltaic.ml.metrics import regression_metrics, untrained_metrics, with_baseline, with_gain
 from voltaic.ml.split import assemble_features as assemble
 from voltaic.ml.split import chronological_split as split_rows
+from voltaic.ml.split import shuffled_split as split_at_random
+from voltaic.operators.known_ahead import day_ahead_training_set as known_day_ahead
 from voltaic.operators.stats import histogram
 from voltaic.plans.layers import Layers
 from voltaic.schemas import LABEL, LEAK_FREE_FEATURES, MODEL_FEATURES
@@ -201,6 +203,17 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(keys).select("timestamp", "region", "row_index", "split", "cv_fold")
 
 
+def shuffled_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random 80/20 split of the gold rows, for models that ignore time."""
+    return split_at_random(Layers(spark, data_dir).gold_columns("timestamp", "region"))
+
+
+def day_ahead_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each demand hour with what was known a day before it, free of later corrections and observed weather."""
+    layers = Layers(spark, data_dir)
+    return known_day_ahead(layers.landed("demand_readings"), layers.landed("weather_readings"))
+
+
 def split_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split with demand and the demand of a day before alone, which needs no generation or weather."""
     rows = Layers(spark, data_dir).gold_columns("timestamp", "region", "demand_lag_24h", LABEL)
