@@ -25,11 +25,13 @@ from voltaic.ml.metrics import regression_metrics, untrained_metrics, with_basel
 from voltaic.ml.split import assemble_features as assemble
 from voltaic.ml.split import chronological_split as split_rows
 from voltaic.ml.split import shuffled_split as split_at_random
+from voltaic.operators.day_ahead import DAY_AHEAD_FEATURES, day_ahead_features, fit_green_model, following_day, forecast_green_hours
+from voltaic.operators.day_ahead import carbon_intensity as intensity_of
 from voltaic.operators.known_ahead import day_ahead_training_set as known_day_ahead
 from voltaic.operators.stats import histogram
 from voltaic.plans.layers import Layers
-from voltaic.schemas import LABEL, LEAK_FREE_FEATURES, MODEL_FEATURES
-from voltaic.session import lake_dir
+from voltaic.schemas import KEY, LABEL, LEAK_FREE_FEATURES, MODEL_FEATURES
+from voltaic.session import lake_dir, materialize
 from voltaic.sources.landed import read_landed
 from voltaic.sources.tables import overwrite_table, path_exists, union_sources
 
@@ -214,6 +216,40 @@ def day_ahead_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_day_ahead(layers.landed("demand_readings"), layers.landed("weather_readings"))
 
 
+def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand forecast a day ahead by both tree families and their mean, for the test rows and each region's next day.
+
+    Each forecast uses demand of at least 24 hours before, the calendar and the weather of its hour.
+    """
+    layers = Layers(spark, data_dir)
+    rows = split_rows(layers.gold_columns(*KEY, LABEL)).withColumnRenamed(LABEL, "label")
+    latest = layers.silver_demand.groupBy("region").agg(F.max("timestamp").alias("latest"))
+    ahead = following_day(latest.join(rows.select("region").distinct(), "region", "left_semi"))
+    targets = rows.unionByName(ahead.withColumn("split", F.lit("next_day")), allowMissingColumns=True)
+    known = materialize(day_ahead_features(targets, layers.silver_demand, LABEL, layers.silver_weather))
+    path = f"{lake_dir(spark, data_dir, 'forecasting')}/day_ahead"
+    trees.fit(known.where("split = 'train'"), DAY_AHEAD_FEATURES, [trees.first_candidate(f) for f in trees.FAMILIES], path)
+    forecast = known.where("split != 'train'").withColumnRenamed("label", "actual")
+    for number, family in enumerate(trees.FAMILIES):
+        forecast = trees.load_forest(spark, path, number).transform(forecast).withColumnRenamed("prediction", family)
+    both = (F.col("depthwise") + F.col("leafcapped")) / 2
+    return forecast.select(*KEY, "split", "actual", "depthwise", "leafcapped", both.alias("prediction"))
+
+
+def carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carbon intensity of generation per region and hour."""
+    return intensity_of(Layers(spark, data_dir).silver_generation)
+
+
+def green_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carbon intensity of each region's next day, with the best three hours in a row to use power; the model is saved."""
+    layers = Layers(spark, data_dir)
+    intensity, weather = materialize(intensity_of(layers.silver_generation)), materialize(layers.silver_weather)
+    model = fit_green_model(intensity, weather)
+    model.write().overwrite().save(f"{lake_dir(spark, data_dir, 'forecasting')}/green_window")
+    return forecast_green_hours(model, intensity, weather, layers.landed("grid_regions"))
+
+
 def split_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split with demand and the demand of a day before alone, which needs no generation or weather."""
     rows = Layers(spark, data_dir).gold_columns("timestamp", "region", "demand_lag_24h", LABEL)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from voltaic.operators.cleaning import clean_demand, clean_generation, clean_weather
 from voltaic.operators.features import build_gold
 from voltaic.operators.reports import table_coverage
+from voltaic.operators.requests import region_coordinates, weather_requests
 from voltaic.schemas import BRONZE_DEMAND, BRONZE_GENERATION, BRONZE_LOAD, BRONZE_WEATHER
 from voltaic.session import configure, lake_dir
 from voltaic.sources import bronze
@@ -186,6 +187,21 @@ def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Coordinates that a caller gives for regions of their own, or to correct the table's.
+DEFAULT_COORDINATES = {"CAL": (36.7783, -119.4179), "NY": (42.9538, None), "SITE1": (42.3601, -71.0589)}
+
+
+def weather_request_plan(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30,
+                         days_forward: int = 2, coordinates: dict[str, tuple[float | None, float | None]] = DEFAULT_COORDINATES
+                         ) -> DataFrame:
+    """The weather requests of a load; regions left out for lack of coordinates are written to a table of their own."""
+    configure(spark)
+    placed = region_coordinates(read_landed(spark, data_dir, "grid_regions"), coordinates)
+    left_out = placed.where("latitude is null or longitude is null").select("region")
+    overwrite_table(left_out, f"{lake_dir(spark, data_dir, 'weather_request_plan')}/regions_left_out")
+    return weather_requests(placed, as_of, days_back, days_forward)
+
+
 def zone_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily point count, mean, peak and minimum load per zone from the landed XML documents."""
     from voltaic.operators.feeds import zone_load_daily as daily

@@ -9,6 +9,11 @@ KEY = ["timestamp", "region"]
 # Fuel codes counted as renewable generation.
 RENEWABLE_FUELS = ["SUN", "WND", "WAT", "GEO"]
 
+# Life-cycle emissions of each fuel in gCO2/kWh.
+EMISSION_FACTORS = {
+    "COL": 820.0, "OIL": 650.0, "NG": 490.0, "BIO": 230.0, "SUN": 48.0, "GEO": 38.0, "WAT": 24.0, "NUC": 12.0, "WND": 11.0,
+}
+
 # Named fuels widened into the hourly mix: solar, wind, natural gas, coal.
 MIX_FUELS = {"solar": "SUN", "wind": "WND", "gas": "NG", "coal": "COL"}
 
