@@ -143,6 +143,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(root))
 
 
+def test_near_duplicates_with_repeated_passages(spark):
+    """One text of each pair repeats a long passage; the pairs share about 0.83 of their distinct shingles."""
+    texts = []
+    for seed in range(80):
+        words = prose(1000 + seed, 200).split()
+        changed = [f"new{k}" if k in (20, 90, 160) else w for k, w in enumerate(words)]
+        texts += [" ".join(words + words[30:110] * 20), " ".join(changed)]
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    assert all(0.8 < len(sets[a] & sets[a + 1]) / len(sets[a] | sets[a + 1]) < 0.85 for a in range(0, 160, 2))
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {a: a - a % 2 for a in range(160)}
+
+
 def test_packing_is_gapless_and_keeps_all_ids(spark, odd):
     from tokenizers import Tokenizer
 

@@ -18,11 +18,9 @@ from voltaic.llm.ranked_search import rank_documents
 from voltaic.llm.search import related_documents
 from voltaic.llm.sentencepiece_bpe import encode_and_decode
 from voltaic.llm.tables import read_table
-from voltaic.llm.token_rollup import TokenRollup
 from voltaic.llm.toxicity import fit_toxicity, score_toxicity
 from voltaic.llm.url_filter import BLOCKED_HOST_WORDS, address_rule, host_and_path, host_word_rule, judge_urls
 from voltaic.llm.whitening import whiten
-from voltaic.session import lake_dir
 
 #: Address rules that go before the host-word patterns.
 ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -123,14 +121,6 @@ def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
-def total_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, with all documents committed as one batch."""
-    rollup = TokenRollup(spark, lake_dir(spark, data_dir, "token_rollup"))
-    arrivals = read_table(spark, data_dir, "documents").withColumn("sign", F.lit(1))
-    rollup.commit("first", arrivals, tokenizer_path("word_bpe_49k.json"), "word_bpe_49k")
-    return rollup.totals()
-
-
 def find_related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents closest to every fiftieth one."""
     return related_documents(read_table(spark, data_dir, "documents"), F.col("doc_id") % 50 == 0)

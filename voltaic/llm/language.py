@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.labelled import labelled_sample
@@ -22,6 +22,8 @@ PRIOR_WEIGHT = 10.0
 MOST_GRAMS = 300
 #: How much further below the usual likelihood a text may lie than 99 in 100 sampled texts do.
 TOLERANCE = 1.5
+#: Parts that the rows of each host are dealt into.
+HOST_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,22 @@ def text_evidence(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(map_slices(judge, "text"), "doc_id bigint, declared string, host string, evidence array<double>, best int, grams bigint")
 
 
+def counts_by_language(counted: DataFrame, key: str, languages: int) -> DataFrame:
+    """Texts in each language as an array ``counts``, for each value of ``key``; unjudged texts count for none."""
+    summed = counted.groupBy(key, "best").agg(F.sum("n").alias("n"))
+    held = F.map_from_entries(F.filter(F.collect_list(F.struct("best", "n")), lambda x: x["best"].isNotNull()))
+    # A key has one entry for each language at most.
+    return summed.groupBy(key).agg(held.alias("held")).select(
+        key, F.transform(F.sequence(F.lit(0), F.lit(languages - 1)), lambda k: F.coalesce(F.col("held")[k], F.lit(0)).cast("double")).alias("counts")
+    )
+
+
+def smoothed(counts: Column, above: Column) -> Column:
+    """Shares of the counts, with those of the level above as ``PRIOR_WEIGHT`` more texts."""
+    total = F.aggregate(counts, F.lit(PRIOR_WEIGHT), lambda a, b: a + b)
+    return F.zip_with(counts, above, lambda n, share: (n + PRIOR_WEIGHT * share) / total)
+
+
 def identify_language(
     docs: DataFrame, model: LanguageModel | None = None, id_col: str = "doc_id", text_col: str = "text", declared_col: str = "lang", host_col: str = "source"
 ) -> DataFrame:
@@ -137,29 +155,30 @@ def identify_language(
     judged = staged(text_evidence(rows, model))
 
     # Hosts: counts by language, then smoothed shares from the top down.
-    totals = [F.count_if(F.col("best") == k).cast("double").alias(f"n{k}") for k in range(count)]
-    hosts = judged.groupBy("host").agg(*totals).withColumn("suffix", F.regexp_extract("host", r"\.([^.]*)$", 1))
-    sums = [F.sum(f"n{k}").alias(f"s{k}") for k in range(count)]
-    everywhere = np.array(hosts.agg(*sums).first(), dtype=float) if hosts.take(1) else np.zeros(count)
-    top = (everywhere + 1) / (everywhere + 1).sum()
-
-    def shares(prefix: str, above: list) -> list:
-        total = sum((F.col(f"{prefix}{k}") for k in range(count)), F.lit(PRIOR_WEIGHT))
-        return [(F.col(f"{prefix}{k}") + PRIOR_WEIGHT * above[k]) / total for k in range(count)]
-
-    suffixes = hosts.groupBy("suffix").agg(*sums).select("suffix", *[p.alias(f"p{k}") for k, p in enumerate(shares("s", [F.lit(float(t)) for t in top]))])
-    priors = hosts.join(suffixes, "suffix").select("host", F.array(*map(F.log, shares("n", [F.col(f"p{k}") for k in range(count)]))).alias("prior"))
+    by_host = staged(judged.groupBy("host", "best").agg(F.count("*").alias("n")).withColumn("suffix", F.regexp_extract("host", r"\.([^.]*)$", 1)))
+    everywhere = np.ones(count)
+    for r in by_host.where("best is not null").groupBy("best").agg(F.sum("n").alias("n")).collect():
+        everywhere[r["best"]] += r["n"]
+    top = F.array(*map(F.lit, (everywhere / everywhere.sum()).tolist()))
+    suffixes = counts_by_language(by_host, "suffix", count).select("suffix", smoothed(F.col("counts"), top).alias("above"))
+    hosts = counts_by_language(by_host, "host", count).join(by_host.select("host", "suffix").distinct(), "host").join(suffixes, "suffix")
+    priors = hosts.select("host", F.transform(smoothed(F.col("counts"), F.col("above")), lambda share: F.log(share)).alias("prior"))
 
     # Declarations: how often each is made for texts of each language.
     codes = F.create_map(*[F.lit(x) for k, name in enumerate(model.languages) for x in (name, k)])
-    declared = F.coalesce(codes[F.coalesce("declared", F.lit(""))], F.lit(count))
+    judged = judged.withColumn("code", F.coalesce(codes[F.coalesce("declared", F.lit(""))], F.lit(count)))
     made = np.ones((count + 1, count))
-    for r in judged.where("best is not null").groupBy(declared.alias("declared"), "best").count().collect():
-        made[r["declared"], r["best"]] += r["count"]
-    belief = F.array(*[F.array(*map(F.lit, row)) for row in np.log(made / made.sum(axis=0)).tolist()])
-
-    odds = F.zip_with(F.zip_with("evidence", "prior", lambda a, b: a + b), belief[declared], lambda a, b: a + b)
-    fused = judged.join(priors, "host").withColumn("odds", odds).withColumn("most", F.array_max("odds"))
+    for r in judged.where("best is not null").groupBy("code", "best").count().collect():
+        made[r["code"], r["best"]] += r["count"]
+    rows = [(k, row) for k, row in enumerate(np.log(made / made.sum(axis=0)).tolist())]
+    belief = docs.sparkSession.createDataFrame(rows, "code int, belief array<double>")
+
+    # One host may hold much of all rows, so each host's rows are dealt into parts that each get its prior.
+    dealt = judged.withColumn("part", F.pmod(F.xxhash64("doc_id", "grams"), F.lit(HOST_PARTS)).cast("int"))
+    in_parts = priors.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    odds = F.zip_with(F.zip_with("evidence", "prior", lambda a, b: a + b), "belief", lambda a, b: a + b)
+    # The table of beliefs has a row for each language of the model.
+    fused = dealt.join(in_parts, ["host", "part"]).join(F.broadcast(belief), "code").withColumn("odds", odds).withColumn("most", F.array_max("odds"))
     names = F.array(*map(F.lit, model.languages))
     certain = 1 / F.aggregate("odds", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("most")))
     known = F.col("best").isNotNull()

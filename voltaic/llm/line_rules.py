@@ -89,7 +89,7 @@ def without_lines(text: Column, numbers: Column) -> Column:
 def judge_lines(
     docs: DataFrame,
     max_documents: int = 20,
-    max_removed: float = 0.8,
+    max_removed: float = 0.5,
     id_col: str = "doc_id",
     text_col: str = "text",
     host_col: str = "source",

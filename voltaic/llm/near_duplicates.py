@@ -66,16 +66,27 @@ def odd_sketches(hashes: np.ndarray, text: np.ndarray, rows: int) -> np.ndarray:
     return np.packbits((fallen & 1).astype(np.uint8)).view(np.int64)
 
 
+def band_keys(signature: np.ndarray) -> np.ndarray:
+    """One key for each band of a signature; texts share it if they agree in all of the band's places."""
+    keys = np.zeros((len(signature), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    for row in range(ROWS):
+        keys = mix(keys * np.uint64(31) + signature[:, row::ROWS])
+    return keys
+
+
 def _bands(part: pa.RecordBatch) -> pa.RecordBatch:
     hashes, text, counts = shingles(part.column("text"))
     # The logarithm keeps a line repeated throughout a text from drowning the rest.
-    signature = signatures(hashes, text, 1 + np.log(counts), part.num_rows, BANDS * ROWS)
-    keys = np.zeros((part.num_rows, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-    for row in range(ROWS):
-        keys = mix(keys * np.uint64(31) + signature[:, row::ROWS])
-    some = np.bincount(text, minlength=part.num_rows) > 0
-    ends = np.append(0, np.cumsum(some * BANDS))
-    bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[some].ravel().view(np.int64)))
+    weighted = band_keys(signatures(hashes, text, 1 + np.log(counts), part.num_rows, BANDS * ROWS))
+    # Similar texts may repeat different parts. Equal weights find them by the shares that are verified;
+    # for texts without repeats, both signatures are the same.
+    some, uneven = np.unique(text), np.unique(text[counts > 1])
+    again = np.isin(text, uneven)
+    plain = signatures(hashes[again], np.searchsorted(uneven, text[again]), np.ones(again.sum()), len(uneven), BANDS * ROWS)
+    owner = np.repeat(np.concatenate([some, uneven]), BANDS)
+    keys = np.concatenate([weighted[some], band_keys(plain)]).ravel()[np.argsort(owner, kind="stable")]
+    ends = np.append(0, np.cumsum(np.bincount(owner, minlength=part.num_rows)))
+    bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))
     sketches = pa.ListArray.from_arrays(
         pa.array(np.arange(part.num_rows + 1) * SKETCH, pa.int32()), pa.array(odd_sketches(hashes, text, part.num_rows))
     )

@@ -17,6 +17,8 @@ from voltaic.llm.word_tokens import load_tokenizer
 END = 0
 #: Parts into which the documents of one length are dealt for ranking, so that no length lies in one task.
 PARTS = 64
+#: Rows of one length in a part, on average, where there are more parts.
+PART_ROWS = 100_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,14 +95,15 @@ def pack(pieces: DataFrame, capacity: int, keys: tuple[str, ...] = ("doc_id", "p
     gaps; rows of equal keys and length may swap places. Only the counts by
     length reach the driver: ``capacity`` numbers at most.
     """
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(PARTS)))
+    totals = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    parts = max(PARTS, max(totals.values(), default=0) // PART_ROWS)
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)))
     counts = dealt.groupBy("length", "part").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     offsets = counts.select("length", "part", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "part").orderBy(*keys))
-    ranked = dealt.withColumn("within", within).join(F.broadcast(offsets), ["length", "part"])
+    ranked = dealt.withColumn("within", within).join(offsets, ["length", "part"])
 
-    totals = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     fits = pieces.sparkSession.sparkContext.broadcast(fit_lengths(totals, capacity).sort_values(["length", "rank"]))
 
     @F.pandas_udf("sequence_id bigint, offset bigint")

@@ -102,14 +102,13 @@ def fit_quality(
     if len(np.unique(truth)) < 2:
         share = float(truth.mean()) if len(truth) else 0.5
         return QualityModel(np.zeros(FEATURES), 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    counts = [np.bincount(np.concatenate([r for r, t in zip(rows, truth) if t == c]), minlength=FEATURES) + 1.0 for c in (0, 1)]
-    ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-
     held = np.random.default_rng(seed).random(len(rows)) < 0.2
     if min(len(np.unique(truth[held])), len(np.unique(truth[~held]))) < 2:
         held = np.zeros(len(rows), bool)
-    fitted = [r for r, h in zip(rows, held) if not h]
-    weights, bias = hinge_weights(fitted, ratios, np.where(truth[~held] == 1, 1.0, -1.0), cost, epochs, seed)
+    fitted, classes = [r for r, h in zip(rows, held) if not h], truth[~held]
+    counts = [np.bincount(np.concatenate([r for r, t in zip(fitted, classes) if t == c]), minlength=FEATURES) + 1.0 for c in (0, 1)]
+    ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    weights, bias = hinge_weights(fitted, ratios, np.where(classes == 1, 1.0, -1.0), cost, epochs, seed)
     judged = held if held.any() else ~held
     margins = np.array([weights[r].sum() + bias for r, j in zip(rows, judged) if j])
     return QualityModel(weights, bias, *logistic_curve(margins, truth[judged]))
