@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in stages that each write a table.
 
 Rows need no unique id: a row is known by the hash of all its columns, so
-repeated ids and rows without one are treated like any other.
+repeated ids and rows without one are treated like any other. Null texts count
+as empty: they are judged by their score, have no language and so go in the
+second stage. An empty table passes through all stages. All columns are kept,
+whatever their names, up to the last stage.
 """
 
 from __future__ import annotations
@@ -20,8 +23,12 @@ from voltaic.llm.tables import read_table, staged
 MIN_CONFIDENCE = 0.5
 
 
-def with_row_hash(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("row_hash", F.xxhash64(*docs.columns))
+def with_row_hash(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a hash of each row, under a name that no column has yet."""
+    name = "row_hash"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.xxhash64(*docs.columns)), name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,21 +39,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, and those that are unlike other texts in it."""
-    rows = with_row_hash(docs)
-    found = identify_language(rows, id_col="row_hash")
+    rows, key = with_row_hash(docs)
+    found = identify_language(rows, id_col=key)
     unclear = found.where(F.col("language").isNull() | (F.col("confidence") < MIN_CONFIDENCE) | ~F.col("typical"))
-    return rows.join(unclear.select(F.col("doc_id").alias("row_hash")), "row_hash", "left_anti").select(docs.columns)
+    return rows.join(unclear.select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    rows = with_row_hash(docs)
-    classes = staged(near_duplicate_classes(rows, id_col="row_hash").withColumnRenamed("doc_id", "row_hash"))
-    dropped = classes.where("row_hash != class_id").select("row_hash")
+    rows, key = with_row_hash(docs)
+    classes = staged(near_duplicate_classes(rows, id_col=key).withColumnRenamed("doc_id", key))
+    dropped = classes.where(F.col(key) != F.col("class_id")).select(key)
     # Repeated rows share a hash and survive together.
-    repeated = classes.where("row_hash = class_id").groupBy("row_hash").count().where("count > 1").select("row_hash")
-    once = rows.join(dropped.union(repeated), "row_hash", "left_anti")
-    return once.unionByName(rows.join(repeated, "row_hash", "left_semi").dropDuplicates(["row_hash"])).select(docs.columns)
+    repeated = classes.where(F.col(key) == F.col("class_id")).groupBy(key).count().where("count > 1").select(key)
+    once = rows.join(dropped.union(repeated), key, "left_anti")
+    return once.unionByName(rows.join(repeated, key, "left_semi").dropDuplicates([key])).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
