@@ -3,7 +3,7 @@
 The package turns landed grid feeds (demand, generation by fuel, weather and
 zone load, plus their raw API payloads) into bronze, silver and gold tables,
 reports and exploratory statistics over them, and trains, explains and serves
-demand forecasting models with Spark MLlib.
+demand forecasting models on Spark.
 
 Layout:
     functions/  column expressions (calendar parts, flags, weather features)

@@ -1 +1 @@
-"""Demand forecasting with Spark MLlib: features, splits, metrics, boosted trees, SHAP, scoring."""
+"""Demand forecasting: features, splits, metrics, boosted trees, SHAP, scoring."""
