@@ -64,6 +64,8 @@ def test_greenest_hours_and_skill(spark, data_dir):
             assert len(rows) == 24 and None not in values
             sums = [sum(values[i : i + 3]) for i in range(22)]
             assert green == list(range(green[0], green[0] + 3)) and sums[green[0]] == pytest.approx(min(sums))
+    # Cached layers would take the place of their scans in other tests' plans.
+    spark.catalog.clearCache()
 
 
 def test_weather_requests(spark):
