@@ -78,3 +78,11 @@ def test_a_stop_before_the_record_loses_and_repeats_nothing(spark, store, monkey
     # More has landed by the time of the second attempt.
     assert len(entries(make().load(landings(spark, [0, 1]), readings))) == 4
     assert len(table()) == len(set(table())) == 2 + 47 + 24
+
+
+def test_decoded_rows_are_not_broadcast(spark, store, scratch):
+    landings(spark, [0, 1]).write.parquet(f"{scratch}/landed")
+    pending = spark.read.parquet(f"{scratch}/landed").selectExpr("*", "response_id AS payload_id", "to_date(fetched_at) AS run_date")
+    dated = store[0]().decode_dated(pending)
+    assert "BuildLeft" not in dated._jdf.queryExecution().executedPlan().toString()
+    assert {(r.payload_id, str(r.run_date)) for r in dated.collect()} == {(0, "2024-03-02"), (10, "2024-03-03")}

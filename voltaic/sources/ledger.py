@@ -115,13 +115,22 @@ class LandingLedger:
         write_load(filled.select(LEDGER.fieldNames()), f"{self.path}/landings", load)
         return self.read()
 
+    def decode_dated(self, pending: DataFrame) -> DataFrame:
+        """The rows of all landings that can be decoded, with their landing's id and run date.
+
+        Spark takes decoded rows for far smaller than they are. The outer join
+        keeps it from broadcasting them: only the landings' dates can be.
+        """
+        feed = self.feed
+        good = pending.join(feed.rejects(pending).select("payload_id"), "payload_id", "left_anti")
+        rows = feed.decode(good).withColumn("payload_id", F.col(feed.id_col).cast("bigint")).where("payload_id is not null")
+        return rows.join(pending.select("payload_id", "run_date"), "payload_id", "left")
+
     def _append(self, pending: DataFrame, readings: DataFrame, load: str, day_by_day: bool) -> tuple[DataFrame, DataFrame]:
         """Decode the landings once, append their new rows to bronze, and return both with their landing's id."""
         feed, keys = self.feed, list(self.feed.keys)
-        good = pending.join(feed.rejects(pending).select("payload_id"), "payload_id", "left_anti")
-        rows = feed.decode(good).withColumn("payload_id", F.col(feed.id_col).cast("bigint"))
-        dated = rows.join(pending.select("payload_id", "run_date"), "payload_id")
-        stored = [f.name for f in feed.schema if f.name in rows.columns]
+        dated = self.decode_dated(pending)
+        stored = [f.name for f in feed.schema if f.name in dated.columns]
         decoded = overwrite_table(dated.select("payload_id", "run_date", *stored), f"{self.path}/decoded/{load}")
         target = bronze_view(readings, self.bronze_path, feed.schema, exclude_load=load)
         fresh = decoded.join(time_bounded(target, decoded).select(*keys).distinct(), keys, "left_anti")
