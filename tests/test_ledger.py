@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from voltaic.plans import ingest
 from voltaic.schemas import BRONZE_DEMAND
 from voltaic.sources import ledger as ledgers
 from voltaic.sources.ledger import FEEDS, LandingLedger
@@ -86,3 +87,15 @@ def test_decoded_rows_are_not_broadcast(spark, store, scratch):
     dated = store[0]().decode_dated(pending)
     assert "BuildLeft" not in dated._jdf.queryExecution().executedPlan().toString()
     assert {(r.payload_id, str(r.run_date)) for r in dated.collect()} == {(0, "2024-03-02"), (10, "2024-03-03")}
+
+
+def test_refresh_does_not_broadcast_all_weather(spark, small_dir, monkeypatch):
+    plans, write = {}, ingest.overwrite_table
+
+    def keep_plan(df, path):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path)
+
+    monkeypatch.setattr(ingest, "overwrite_table", keep_plan)
+    ingest.daily_refresh(spark, small_dir)
+    assert "SortMergeJoin" in plans["ml_features"]

@@ -162,7 +162,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     demand = overwrite_table(clean_demand(lake.demand()), f"{silver}/eia_demand")
     generation = overwrite_table(clean_generation(lake.generation()), f"{silver}/eia_generation")
     weather = overwrite_table(clean_weather(lake.weather()), f"{silver}/weather")
-    return overwrite_table(build_gold(demand, generation, weather), f"{lake.root}/gold/ml_features")
+    # Written weather is several times smaller than in memory, too little to tell that it can't be broadcast.
+    return overwrite_table(build_gold(demand, generation, weather.hint("merge")), f"{lake.root}/gold/ml_features")
 
 
 def landing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
