@@ -48,6 +48,20 @@ def test_fuel_mix_stream_restart_matches_batch(spark, scratch):
     assert row.wind_gen_mwh == 50.0
 
 
+def run_once(start, df, base):
+    """Land all rows and return the stream's query after it has taken them."""
+    df.coalesce(1).write.parquet(f"{base}/landing")
+    query = start(df.sparkSession.readStream.schema(df.schema).parquet(f"{base}/landing"), f"{base}/out", f"{base}/ckpt")
+    query.awaitTermination()
+    return query
+
+
+def test_spike_stream_holds_no_state(spark, scratch):
+    rows = [(T0 + timedelta(hours=h), "CAL", 100.0, T0 + timedelta(days=1), "EIA_API") for h in range(30)]
+    query = run_once(demand_spikes.start_spike_stream, spark.createDataFrame(rows, BRONZE_DEMAND), scratch)
+    assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
+
+
 def test_spike_stream_retracts(spark, scratch):
     day1, day3 = T0 + timedelta(days=1), T0 + timedelta(days=3)
     rows = [(T0 + timedelta(hours=h), "CAL", 200.0 if h == 40 else 100.0, day1, "EIA_API")

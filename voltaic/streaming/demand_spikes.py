@@ -1,21 +1,22 @@
 """Streaming demand-spike alerts with retraction when late rows change a window.
 
-State: the first landing of each (timestamp, region) that passes the silver
-rules, as a streaming ``min`` aggregation. Each micro-batch:
-
-1. appends the changed silver rows to a silver change log;
-2. for each touched region, takes t0 = its earliest changed hour and
-   recomputes the trailing windows from a start that leaves at least 23 rows
-   before t0 (t0 − 14 days when that holds, else the series start), so every
-   row at or after t0 gets exact 24-row windows;
-3. writes the alert status of all rows at or after t0 to an alert change log.
-
-The current alerts are, per key, the latest status written, when flagged.
-A row that stops qualifying is overwritten by a later unflagged status.
+Each micro-batch:
+
+1. appends its rows that pass the silver rules to a log;
+2. for each touched region, takes t0 = its earliest landed hour and recomputes
+   the trailing windows from a start that leaves at least 23 rows before t0
+   (t0 − 14 days when that holds, else the series start), so every row at or
+   after t0 gets an exact 24-row window;
+3. writes the alerts at or after t0 to an alert log, and t0 beside it, which
+   takes back all earlier alerts of the region from t0 on.
+
+The current alerts are those that no later micro-batch took back. No state is
+held in memory between micro-batches.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,81 +26,73 @@ from pyspark.sql.streaming import StreamingQuery
 from voltaic.functions import nan_to_null
 from voltaic.operators.cleaning import DEMAND_MIN_EXCLUSIVE, keep_first_landing
 from voltaic.operators.features import SPIKE_RATIO, demand_ratio_exprs, trailing
-from voltaic.streaming.changelog import latest_per_key, read_log, write_batch
+from voltaic.streaming.changelog import read_log, write_batch
 
 LOOKBACK = timedelta(days=14)
 FRAME_ROWS = 24
 
+#: Rows of the log for each task that sorts them.
+TASK_ROWS = 500_000
+
 SILVER_SCHEMA = "timestamp timestamp, region string, demand_mwh double, ingested_at timestamp"
 ALERT_SCHEMA = (
-    "timestamp timestamp, region string, demand_mwh double, demand_roll_mean_24h double, "
-    "demand_vs_roll_mean double, flagged boolean"
+    "timestamp timestamp, region string, demand_mwh double, demand_roll_mean_24h double, demand_vs_roll_mean double"
 )
+RECOMPUTED_SCHEMA = "region string, since timestamp"
 
 
-def first_landings(readings: DataFrame) -> DataFrame:
-    """Streaming state: earliest landing (then lowest value) of each valid (timestamp, region)."""
+def valid_landings(readings: DataFrame) -> DataFrame:
+    """Landed rows that pass the silver rules."""
     d = nan_to_null(F.col("demand_mwh").try_cast("double"))
     rows = readings.select(
         F.col("timestamp").try_cast("timestamp").alias("timestamp"), "region", d.alias("demand_mwh"), "ingested_at"
-    ).dropna(subset=["timestamp", "region", "demand_mwh"]).where(F.col("demand_mwh") > DEMAND_MIN_EXCLUSIVE)
-    return rows.groupBy("timestamp", "region").agg(F.min(F.struct("ingested_at", "demand_mwh")).alias("w")).select(
-        "timestamp", "region", F.col("w.demand_mwh").alias("demand_mwh"), F.col("w.ingested_at").alias("ingested_at")
-    )
+    ).dropna(subset=["timestamp", "region", "demand_mwh"])
+    return rows.where(F.col("demand_mwh") > DEMAND_MIN_EXCLUSIVE)
 
 
-def first_of(log: DataFrame) -> DataFrame:
-    """Current silver rows of a slice of the silver change log."""
-    return keep_first_landing(
-        log, ["timestamp", "region"], [F.col("ingested_at"), F.col("demand_mwh")], ["demand_mwh", "ingested_at"]
+def window_starts(log: DataFrame, since: DataFrame) -> DataFrame:
+    """From when on a region's rows are needed for exact windows from ``since`` on; null: from its first row."""
+    start = F.col("since") - F.expr(f"INTERVAL {LOOKBACK.days} DAYS")
+    earlier = log.join(since, "region").where((F.col("timestamp") >= start) & (F.col("timestamp") < F.col("since")))
+    hours = earlier.groupBy("region").agg(F.count_distinct("timestamp").alias("_hours"))
+    return since.join(hours, "region", "left").select(
+        "region", "since", F.when(F.col("_hours") >= FRAME_ROWS - 1, start).alias("_start")
     )
 
 
-def recompute_from(log: DataFrame, changed: DataFrame) -> DataFrame:
-    """Alert status of every row at or after each touched region's earliest changed hour.
+def alerts_since(log: DataFrame, since: DataFrame) -> DataFrame:
+    """The alerts of each region at or after its ``since``.
 
-    Only the last ``LOOKBACK`` before t0 is read for a region, unless that
-    span holds fewer than 23 earlier rows; then the region's whole history is.
-    The log slice is filtered before it is deduplicated.
+    All rows of a region go to one task, where one sort serves both the choice
+    of the first landing and the windows. The number of tasks grows with the log.
     """
-    t0 = changed.groupBy("region").agg(F.min("timestamp").alias("_t0"))
-    lookback = F.col("_t0") - F.expr(f"INTERVAL {LOOKBACK.days} DAYS")
-    recent = first_of(log.join(t0, "region").where(F.col("timestamp") >= lookback).drop("_t0"))
-    recent = recent.join(t0, "region")
-    enough = recent.where(F.col("timestamp") < F.col("_t0")).groupBy("region").agg(
-        F.count(F.lit(1)).alias("_before")
+    tasks = max(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(log.count() / TASK_ROWS))
+    needed = log.join(window_starts(log, since), "region").where(F.col("_start").isNull() | (F.col("timestamp") >= F.col("_start")))
+    rows = keep_first_landing(
+        needed.repartition(tasks, "region"), ["region", "timestamp"], [F.col("ingested_at"), F.col("demand_mwh")], ["demand_mwh", "since"]
     )
-    ok = t0.join(enough, "region", "left").select(
-        "region", "_t0", (F.coalesce(F.col("_before"), F.lit(0)) >= FRAME_ROWS - 1).alias("_ok")
-    )
-    short = ok.where(~F.col("_ok")).select("region", "_t0")
-    full = first_of(log.join(short.select("region"), "region")).join(short, "region")
-    kept = recent.join(ok.where("_ok").select("region"), "region")
-    rows = kept.unionByName(full)
     feats = rows.withColumn(
         "demand_roll_mean_24h", F.round(F.avg("demand_mwh").over(trailing(FRAME_ROWS)), 1)
     ).withColumns(demand_ratio_exprs())
-    out = feats.where(F.col("timestamp") >= F.col("_t0"))
-    return out.select(
-        "timestamp", "region", "demand_mwh", "demand_roll_mean_24h", "demand_vs_roll_mean",
-        (F.col("demand_vs_roll_mean") > SPIKE_RATIO).alias("flagged"),
-    )
+    found = feats.where((F.col("timestamp") >= F.col("since")) & (F.col("demand_vs_roll_mean") > SPIKE_RATIO))
+    return found.select("timestamp", "region", "demand_mwh", "demand_roll_mean_24h", "demand_vs_roll_mean")
 
 
 def start_spike_stream(readings: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     silver_path = f"{out_dir}/silver_log"
-    alert_path = f"{out_dir}/alert_log"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, silver_path, batch_id)
         log = read_log(spark, silver_path, spark.createDataFrame([], SILVER_SCHEMA).schema)
-        changed = log.where(F.col("batch_id") == batch_id)
-        write_batch(recompute_from(log.drop("batch_id"), changed), alert_path, batch_id)
+        landed = log.where(F.col("batch_id") == batch_id)
+        since = landed.groupBy("region").agg(F.min("timestamp").alias("since"))
+        write_batch(since, f"{out_dir}/recomputed_log", batch_id)
+        write_batch(alerts_since(log.drop("batch_id"), since), f"{out_dir}/alert_log", batch_id)
 
     writer = (
-        first_landings(readings).writeStream.outputMode("update")
+        valid_landings(readings).writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
     )
@@ -108,8 +101,10 @@ def start_spike_stream(readings: DataFrame, out_dir: str, checkpoint: str,
 
 
 def current_spikes(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_log(spark, f"{out_dir}/alert_log", spark.createDataFrame([], ALERT_SCHEMA).schema)
-    latest = latest_per_key(log, ["timestamp", "region"])
-    return latest.where("flagged").select(
-        "timestamp", "region", "demand_mwh", "demand_roll_mean_24h", "demand_vs_roll_mean"
+    """The alerts that no later micro-batch took back."""
+    alerts = read_log(spark, f"{out_dir}/alert_log", spark.createDataFrame([], ALERT_SCHEMA).schema).alias("alert")
+    later = read_log(spark, f"{out_dir}/recomputed_log", spark.createDataFrame([], RECOMPUTED_SCHEMA).schema).alias("later")
+    taken_back = F.expr(
+        "alert.region = later.region and later.batch_id > alert.batch_id and later.since <= alert.timestamp"
     )
+    return alerts.join(later, taken_back, "left_anti").drop("batch_id")
