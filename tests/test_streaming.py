@@ -56,6 +56,11 @@ def run_once(start, df, base):
     return query
 
 
+def test_fuel_mix_stream_holds_no_state(spark, scratch):
+    query = run_once(fuel_mix.start_fuel_mix_stream, landed_generation(spark), scratch)
+    assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
+
+
 def test_spike_stream_holds_no_state(spark, scratch):
     rows = [(T0 + timedelta(hours=h), "CAL", 100.0, T0 + timedelta(days=1), "EIA_API") for h in range(30)]
     query = run_once(demand_spikes.start_spike_stream, spark.createDataFrame(rows, BRONZE_DEMAND), scratch)

@@ -1,11 +1,11 @@
 """Streaming hourly fuel mix that stays exact under late and repeated landings.
 
-The stream keeps, per (timestamp, region), the set of distinct landed rows
-that pass the row-level silver rules (no watermark: a correction may land
-days late and must still count). Every micro-batch hands the hours it
-touched, with all their rows, to the batch operators: first landing per
-landed fuel code, renewable flag, normalised code, hourly sums. The result
-rows go to a change log, one partition per micro-batch.
+Every micro-batch appends its valid landed rows to a log (no watermark: a
+correction may land days late and must still count). The hours that it touched
+are then computed anew from all their rows in the log by the batch operators:
+first landing per landed fuel code, renewable flag, normalised code, hourly
+sums. The result rows go to a change log, one partition per micro-batch. No
+state is held in memory between micro-batches.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from voltaic.functions import nan_to_null
 from voltaic.operators.cleaning import GENERATION_MIN, clean_generation
 from voltaic.operators.features import hourly_fuel_mix
+from voltaic.schemas import KEY
+from voltaic.sources.bronze import time_bounded
 from voltaic.streaming.changelog import latest_per_key, read_log, write_batch
 
 MIX_SCHEMA = (
@@ -25,34 +27,39 @@ MIX_SCHEMA = (
 )
 
 
-def hourly_landings(readings: DataFrame) -> DataFrame:
-    """Streaming state: distinct valid landed rows per hour and region."""
+def valid_landings(readings: DataFrame) -> DataFrame:
+    """Landed rows that pass the row-level silver rules."""
     g = nan_to_null(F.col("generation_mwh").try_cast("double"))
     rows = readings.select(
         F.col("timestamp").try_cast("timestamp").alias("timestamp"), "region", "fuel_type",
         g.alias("generation_mwh"), "ingested_at", "source",
     ).dropna(subset=["timestamp", "region", "fuel_type", "generation_mwh"])
-    rows = rows.where(F.col("generation_mwh") >= GENERATION_MIN)
-    return rows.groupBy("timestamp", "region").agg(
-        F.collect_set(F.struct("fuel_type", "generation_mwh", "ingested_at", "source")).alias("landed")
-    )
+    return rows.where(F.col("generation_mwh") >= GENERATION_MIN)
+
 
+def mix_of_touched_hours(log: DataFrame, landed: DataFrame) -> DataFrame:
+    """The batch fuel mix of every hour and region that has a row in ``landed``, from all rows of the log.
 
-def mix_of_hours(hours: DataFrame) -> DataFrame:
-    """The batch fuel mix of the given hours from their landed rows."""
-    rows = hours.select("timestamp", "region", F.inline("landed"))
-    return hourly_fuel_mix(clean_generation(rows))
+    Only the log's rows in the time range of ``landed`` are read. The join deals
+    them out by hour and region, which serves all later steps.
+    """
+    touched = landed.select(*KEY).distinct()
+    return hourly_fuel_mix(clean_generation(time_bounded(log, landed).join(touched.hint("shuffle_hash"), KEY, "left_semi")))
 
 
 def start_fuel_mix_stream(readings: DataFrame, out_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Start the stream; ``readings`` is a streaming DataFrame of landed generation rows."""
+    landed_path, mix_path = f"{out_path}/landed_log", f"{out_path}/mix_log"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(mix_of_hours(batch), out_path, batch_id)
+        write_batch(batch, landed_path, batch_id)
+        log = read_log(batch.sparkSession, landed_path, batch.schema)
+        landed = log.where(F.col("batch_id") == batch_id)
+        write_batch(mix_of_touched_hours(log.drop("batch_id"), landed), mix_path, batch_id)
 
     writer = (
-        hourly_landings(readings).writeStream.outputMode("update")
+        valid_landings(readings).writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
     )
@@ -63,4 +70,4 @@ def start_fuel_mix_stream(readings: DataFrame, out_path: str, checkpoint: str,
 def current_fuel_mix(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest mix of every hour emitted so far."""
     schema = spark.createDataFrame([], MIX_SCHEMA).schema
-    return latest_per_key(read_log(spark, out_path, schema), ["timestamp", "region"])
+    return latest_per_key(read_log(spark, f"{out_path}/mix_log", schema), ["timestamp", "region"])
