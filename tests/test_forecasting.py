@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import threading
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -13,6 +14,7 @@ from voltaic.ml import explain, trees
 from voltaic.ml.metrics import regression_metrics
 from voltaic.ml.scoring import request_features, validate_requests
 from voltaic.ml.split import chronological_split
+from voltaic.plans.forecasting import ForecastStore
 from voltaic.schemas import MODEL_FEATURES
 
 
@@ -160,3 +162,20 @@ def test_odd_requests_never_end_the_job(spark):
     ]
     reqs = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
     assert {r.request_id: r.hour_of_day for r in request_features(reqs).collect()} == {4: 1e30, 5: -1.0}
+
+
+def test_families_are_tuned_together(spark, scratch, monkeypatch):
+    both, refit = threading.Barrier(len(trees.FAMILIES), timeout=60), []
+
+    def search(train, features, candidates):
+        both.wait()
+        return {c: float(i != 3) for i, c in enumerate(candidates)}
+
+    monkeypatch.setattr(trees, "search", search)
+    monkeypatch.setattr(trees, "fit", lambda train, features, candidates, path: refit.extend(candidates))
+    store = ForecastStore(spark, scratch)
+    store.base, store.root, store._split = f"{scratch}/runs", f"{scratch}/run", spark.createDataFrame([("train",)], "split string")
+    best = {(r.family, r.n_estimators, r.max_depth, r.learning_rate, r.extra_param) for r in store.grid().where("is_best").collect()}
+    assert best == {tuple(trees.grid(f)[3].as_row().values()) for f in trees.FAMILIES}
+    assert set(refit) == {trees.grid(f)[3] for f in trees.FAMILIES}
+    assert {r.family for r in spark.read.parquet(f"{store.base}/run_history").collect()} == set(trees.FAMILIES)
